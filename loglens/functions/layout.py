@@ -45,28 +45,27 @@ def fits_layout(line: Column) -> Column:
     return line.rlike(LAYOUT_PATTERN)
 
 
-def _drop_last(text: Column, n: int) -> Column:
-    return F.substring(text, F.lit(1), F.length(text) - F.lit(n))
-
-
 def parse_fields(line: Column) -> dict[str, Column]:
     """Typed fields of a line, keyed by record column name.
 
-    The first five tokens contain no spaces and are separated by single
-    spaces, so splitting into at most six pieces yields them in order with the
-    message as the remainder. ``timestamp`` and ``download_id`` are null when
+    In a line that fits the typed layout the first three tokens hold no
+    space, so the first ``", "`` ends the level, the second ends the
+    timestamp, the first ``" -- "`` follows the id and the first ``": "`` ends
+    the stage; the message is everything after that. Each field is cut out by
+    searching the UTF-8 bytes for those separators, with no regular
+    expression and no array. ``timestamp`` and ``download_id`` are null when
     the text is not a real date-time or not a 32-bit number. Values are
     meaningful only for lines where :func:`fits_typed_layout` holds.
     """
-    tokens = F.split(line, " ", 6)
-    stamp_text = _drop_last(F.get(tokens, 1), 1 + OFFSET_LENGTH)
-    client_text = F.substring(F.get(tokens, 2), F.lit(len(CLIENT_PREFIX) + 1), F.lit(1 << 30))
+    stamp = F.substring_index(F.substring_index(line, ", ", 2), ", ", -1)
+    stamp_text = F.substring(stamp, F.lit(1), F.length(stamp) - F.lit(OFFSET_LENGTH))
+    client_text = F.substring_index(F.substring_index(line, " -- ", 1), CLIENT_PREFIX, -1)
     return {
-        "debug_level": _drop_last(F.get(tokens, 0), 1),
+        "debug_level": F.substring_index(line, ", ", 1),
         "timestamp": stamp_text.try_cast("timestamp_ntz"),
         "download_id": client_text.try_cast("int"),
-        "retrieval_stage": _drop_last(F.get(tokens, 4), 1),
-        "rest": F.get(tokens, 5),
+        "retrieval_stage": F.substring_index(F.substring_index(line, ": ", 1), " -- ", -1),
+        "rest": F.substring(line, F.instr(line, ": ") + F.lit(2), F.lit(1 << 30)),
     }
 
 

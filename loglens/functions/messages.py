@@ -15,6 +15,13 @@ FAILED = "Failed"
 ACCESS = "Access"
 
 
+# Up to the sixth piece of a message split at '/' and '?': three pieces, the
+# piece 'repos', then pieces five and six, where the lookahead asks for some
+# text other than '/' and '?' after the fifth separator (so that a sixth piece
+# survives when trailing separators are removed).
+_REPO_PREFIX = r"^[^/?]*[/?][^/?]*[/?][^/?]*[/?]repos[/?][^/?]*[/?](?=[/?]*[^/?])[^/?]*"
+
+
 def repo_from_message(rest: Column) -> Column:
     """``owner/name`` from the request URL in a message, or null.
 
@@ -24,19 +31,21 @@ def repo_from_message(rest: Column) -> Column:
     is not checked and nothing is trimmed, so text after the name sticks to it
     (``.../repos/o/n, Remaining: 5`` gives ``o/n, Remaining: 5``).
 
-    ``?`` is first turned into ``/`` so that the split is on one plain
-    character; messages without ``repos`` skip the work entirely.
+    One anchored match finds the first six pieces (null when there are fewer
+    or the fourth is not ``repos``), and the last two of them are the
+    repository. Messages without ``repos`` skip the match.
     """
-    pieces = F.split(F.rtrim(F.translate(rest, "?", "/"), F.lit("/")), "/")
-    found = (F.size(pieces) >= 6) & (F.get(pieces, 3) == F.lit("repos"))
-    return F.when(rest.contains("repos") & found,
-                  F.concat(F.get(pieces, 4), F.lit("/"), F.get(pieces, 5)))
+    prefix = F.regexp_substr(rest, F.lit(_REPO_PREFIX))
+    repo = F.substring_index(F.translate(prefix, "?", "/"), "/", -2)
+    return F.when(rest.contains("repos"), repo)
 
 
 def short_name(repo: Column) -> Column:
-    """Text after the first ``/`` of ``owner/name``; null when that is empty."""
-    after_slash = F.substring(repo, F.instr(repo, "/") + F.lit(1), F.lit(1 << 30))
-    return F.nullif(after_slash, F.lit(""))
+    """Text after the first ``/`` of ``owner/name``; null when that is empty.
+
+    ``owner`` holds no ``/``, so this is the trailing run of non-``/`` text.
+    """
+    return F.regexp_substr(repo, F.lit(r"[^/]+\z"))
 
 
 def failed_prefix(rest: Column) -> Column:

@@ -44,8 +44,14 @@ def log_rows(lines: DataFrame) -> DataFrame:
 
 
 def unique_records(rows: DataFrame) -> DataFrame:
-    """Keep one row per ``line_id``; copies carry identical values."""
-    return rows.dropDuplicates(["line_id"])
+    """Keep one row per ``line_id``.
+
+    Every column of ``rows`` must be ``line_id`` or a function of the line
+    text, which all copies of a line share; a plain ``distinct`` then keeps
+    exactly one row per id, and Spark runs it as a hash aggregate that merges
+    copies on the map side.
+    """
+    return rows.distinct()
 
 
 def log_ingest(lines: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def log_ingest(lines: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Every source line once: ``line_id, line``, nothing parsed or dropped."""
-    return lines.select("line_id", "line").dropDuplicates(["line_id"])
+    return lines.select("line_id", "line").distinct()
 
 
 def log_valid_lines(lines: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def log_valid_lines(lines: DataFrame) -> DataFrame:
     """
     return (lines.select("line_id", "line")
             .where(fits_layout(F.col("line")))
-            .dropDuplicates(["line_id"]))
+            .distinct())
 
 
 def not_record(line: F.Column) -> F.Column:
@@ -77,9 +83,10 @@ def not_record(line: F.Column) -> F.Column:
 def log_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: every ``line_id`` whose line is not a record, once.
 
-    Columns ``line_id, host, path, line_no, line`` as stored. Together with
+    Columns ``line_id, host, path, line_no, line`` as stored; copies of a
+    line agree on all of them, so a ``distinct`` removes copies. Together with
     :func:`log_ingest` this holds every distinct ``line_id`` exactly once.
     """
     return (lines.select("line_id", "host", "path", "line_no", "line")
             .where(not_record(F.col("line")))
-            .dropDuplicates(["line_id"]))
+            .distinct())

@@ -95,12 +95,15 @@ def top_repos_per_client(rows: DataFrame, k: int = 3, stage: str = API_STAGE) ->
 
 
 def resent_line_report(lines: DataFrame) -> DataFrame:
-    """Source lines delivered more than once: copies and their arrival range."""
-    return (lines.groupBy("line_id")
+    """Source lines delivered more than once: copies and their arrival range.
+
+    Copies of a line share host, path and line number, so those are grouping
+    keys next to ``line_id`` and the whole report is one hash aggregate.
+    """
+    return (lines.groupBy("line_id", "host", "path", "line_no")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("received_at").alias("first_received"),
-                 F.max("received_at").alias("last_received"),
-                 F.any_value("host").alias("host"),
-                 F.any_value("path").alias("path"),
-                 F.any_value("line_no").alias("line_no"))
-            .where(F.col("copies") > F.lit(1)))
+                 F.max("received_at").alias("last_received"))
+            .where(F.col("copies") > F.lit(1))
+            .select("line_id", "copies", "first_received", "last_received",
+                    "host", "path", "line_no"))
