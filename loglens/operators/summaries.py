@@ -94,6 +94,28 @@ def top_repos_per_client(rows: DataFrame, k: int = 3, stage: str = API_STAGE) ->
             .select("download_id", F.col("rank").cast("int").alias("rank"), "repo", "n"))
 
 
+# The status part of a failed-request message: ", Status code: 404, Status: Not Found".
+_STATUS = r", Status code: (\d+), Status: ([^,]*)"
+
+
+def failure_status_counts(rows: DataFrame) -> DataFrame:
+    """Failed requests per HTTP status code and status text, with their clients.
+
+    Failed requests are records whose message starts with ``Failed``; the
+    code and text come from the first ``, Status code: <n>, Status: <text>``
+    in the message, and messages without one form the null group.
+    """
+    code = F.regexp_extract(F.col("rest"), _STATUS, 1)
+    text = F.regexp_extract(F.col("rest"), _STATUS, 2)
+    failed = unique_records(rows.where(failed_prefix(F.col("rest"))).select(
+        "line_id", "download_id",
+        F.nullif(code, F.lit("")).try_cast("int").alias("status_code"),
+        F.when(F.col("rest").rlike(_STATUS), text).alias("status")))
+    return failed.groupBy("status_code", "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("download_id").alias("clients"))
+
+
 def resent_line_report(lines: DataFrame) -> DataFrame:
     """Source lines delivered more than once: copies and their arrival range.
 

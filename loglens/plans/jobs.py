@@ -239,6 +239,10 @@ def client_repo_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.client_repo_pairs(_rows(spark, folder))
 
 
+def failure_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.failure_status_counts(_rows(spark, folder))
+
+
 def resent_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.resent_line_report(read_crawl_lines(spark, folder))
 

@@ -177,6 +177,13 @@ CLIENT_REPO_PAIRS_SQL = _PRELUDE + """
 SELECT download_id, repo, CAST(count(*) AS BIGINT) AS n, min("timestamp") AS first_seen,
        max("timestamp") AS last_seen
 FROM repos WHERE repo IS NOT NULL GROUP BY ALL"""
+FAILURE_STATUS_COUNTS_SQL = _PRELUDE + f"""
+SELECT TRY_CAST(nullif(regexp_extract(rest, ', Status code: ([0-9]+), Status: ([^,]*)', 1), '') AS INTEGER)
+           AS status_code,
+       CASE WHEN regexp_matches(rest, ', Status code: ([0-9]+), Status: ([^,]*)')
+            THEN regexp_extract(rest, ', Status code: ([0-9]+), Status: ([^,]*)', 2) END AS status,
+       CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT download_id) AS BIGINT) AS clients
+FROM records WHERE {_PREFIX} GROUP BY ALL"""
 RESENT_LINE_REPORT_SQL = """
 SELECT line_id, CAST(count(*) AS BIGINT) AS copies, min(received_at) AS first_received,
        max(received_at) AS last_received, any_value(host) AS host, any_value(path) AS path,
