@@ -90,8 +90,14 @@ def index_lookup(spark: SparkSession, path: str, value, field: str = "download_i
     hit = F.col(field) == key
     if layout == "bucket":
         hit = (F.col(BUCKET_COL) == _bucket_of(key, buckets)) & hit
-    return index.where(hit).select(*INDEX_COLUMNS if field == "download_id" else
-                                   [field, *[c for c in RECORD_COLUMNS if c != field]])
+    return index.where(hit).select(field, *[c for c in RECORD_COLUMNS if c != field])
+
+
+def index_key_counts(spark: SparkSession, path: str, field: str = "download_id",
+                     layout: str = "value") -> DataFrame:
+    """``key, n_records``: every key of a stored index with its number of records."""
+    index = read_index(spark, path, field, layout)
+    return index.groupBy(F.col(field).alias("key")).agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def distinct_repos_via_index(spark: SparkSession, path: str, client: int = 22,

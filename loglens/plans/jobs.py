@@ -290,6 +290,11 @@ def client_index_build(spark: SparkSession, folder: str) -> DataFrame:
     return index.read_index(spark, _built_index(spark, folder)).select(*index.INDEX_COLUMNS)
 
 
+def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the client index and list its keys with their record counts."""
+    return index.index_key_counts(spark, _built_index(spark, folder))
+
+
 def index_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return index.index_lookup(spark, _built_index(spark, folder), DEFAULT_CLIENT)
 

@@ -206,6 +206,8 @@ SELECT line_id AS catalog_line_id, id, name, url FROM catalog c
 WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM named n WHERE n.repo_name = c.name)"""
 
 CLIENT_INDEX_BUILD_SQL = _PRELUDE + "SELECT download_id, line_id, debug_level, \"timestamp\", retrieval_stage, rest FROM records"
+INVERTED_INDEX_SQL = _PRELUDE + """
+SELECT download_id AS key, CAST(count(*) AS BIGINT) AS n_records FROM records GROUP BY ALL"""
 INDEX_LOOKUP_SQL = _PRELUDE + ("SELECT download_id, line_id, debug_level, \"timestamp\", retrieval_stage, rest "
                                "FROM records WHERE download_id = 22")
 DISTINCT_REPOS_VIA_INDEX_SQL = DISTINCT_REPOS_BY_CLIENT_SQL
