@@ -16,6 +16,11 @@ from loglens.sources.tables import table_path
 from loglens.streaming import counts, ingest
 
 
+# A backlog is read in micro-batches of at most this many files, so a large
+# backlog never becomes one giant batch.
+FILES_PER_BATCH = 1000
+
+
 def _table_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
     """Stream source for a table stored as one Parquet file or as a folder of files."""
     path = table_path(folder, name)
@@ -29,7 +34,7 @@ def _run_twice(start, spark: SparkSession, folder: str, name: str) -> str:
     base = work_path(spark, name)
     source, pattern = _table_source(spark, folder, "crawl_lines")
     for _ in range(2):
-        lines = ingest.read_line_stream(spark, source, file_pattern=pattern)
+        lines = ingest.read_line_stream(spark, source, FILES_PER_BATCH, file_pattern=pattern)
         query = start(lines, f"{base}/out", f"{base}/checkpoint")
         query.awaitTermination()
     return f"{base}/out"
