@@ -57,6 +57,22 @@ def access_key_summary(rows: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_failure"))
 
 
+def repo_first_seen_by_client(rows: DataFrame) -> DataFrame:
+    """For each repository, the client that named it first and when.
+
+    All stages; the earliest timestamp wins and ties go to the smallest
+    client. One aggregate per repository (the minimum of a struct led by the
+    time), merged partially on every map task.
+    """
+    recs = unique_records(with_repo(rows).where(F.col("repo").isNotNull())
+                          .select("line_id", "repo", "download_id", "timestamp"))
+    first = F.min(F.struct(F.col("timestamp"), F.col("download_id")))
+    return (recs.groupBy("repo")
+            .agg(first.alias("f"), F.count_distinct("download_id").alias("clients"))
+            .select("repo", F.col("f.download_id").alias("first_client"),
+                    F.col("f.timestamp").alias("first_seen"), "clients"))
+
+
 def client_repo_pairs(rows: DataFrame) -> DataFrame:
     """Every (client, repository) pair with its record count and time range."""
     recs = unique_records(with_repo(rows).where(F.col("repo").isNotNull())

@@ -235,6 +235,10 @@ def access_key_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.access_key_summary(_rows(spark, folder))
 
 
+def repo_first_seen_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.repo_first_seen_by_client(_rows(spark, folder))
+
+
 def client_repo_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.client_repo_pairs(_rows(spark, folder))
 

@@ -184,6 +184,12 @@ SELECT TRY_CAST(nullif(regexp_extract(rest, ', Status code: ([0-9]+), Status: ([
             THEN regexp_extract(rest, ', Status code: ([0-9]+), Status: ([^,]*)', 2) END AS status,
        CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT download_id) AS BIGINT) AS clients
 FROM records WHERE {_PREFIX} GROUP BY ALL"""
+REPO_FIRST_SEEN_BY_CLIENT_SQL = _PRELUDE + """
+SELECT repo, first_client, first_seen, clients FROM (
+    SELECT repo, download_id AS first_client, "timestamp" AS first_seen,
+           row_number() OVER (PARTITION BY repo ORDER BY "timestamp", download_id) AS rn,
+           CAST(count(DISTINCT download_id) OVER (PARTITION BY repo) AS BIGINT) AS clients
+    FROM repos WHERE repo IS NOT NULL) WHERE rn = 1"""
 RESENT_LINE_REPORT_SQL = """
 SELECT line_id, CAST(count(*) AS BIGINT) AS copies, min(received_at) AS first_received,
        max(received_at) AS last_received, any_value(host) AS host, any_value(path) AS path,
