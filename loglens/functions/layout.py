@@ -69,5 +69,20 @@ def parse_fields(line: Column) -> dict[str, Column]:
     }
 
 
+def offset_seconds(line: Column) -> Column:
+    """The written UTC offset of a line's timestamp (``+05:30`` -> 19800), or null.
+
+    Records keep the wall-clock time with the offset cut off; this recovers
+    the offset itself where the six characters read ``+HH:MM`` or ``-HH:MM``.
+    """
+    stamp = F.substring_index(F.substring_index(line, ", ", 2), ", ", -1)
+    offset = F.substring(stamp, F.lit(-OFFSET_LENGTH), F.lit(OFFSET_LENGTH))
+    shape_ok = offset.rlike(r"^[+-]\d\d:\d\d$")
+    magnitude = (F.substring(offset, F.lit(2), F.lit(2)).try_cast("int") * F.lit(3600)
+                 + F.substring(offset, F.lit(5), F.lit(2)).try_cast("int") * F.lit(60))
+    signed = F.when(F.substring(offset, F.lit(1), F.lit(1)) == F.lit("-"), -magnitude).otherwise(magnitude)
+    return F.when(shape_ok, signed)
+
+
 def fits_typed_layout(line: Column) -> Column:
     return line.rlike(TYPED_LAYOUT_PATTERN)

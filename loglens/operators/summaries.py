@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.layout import fits_typed_layout, offset_seconds, parse_fields
 from loglens.functions.messages import failed_prefix
 from loglens.operators.ingest import unique_records
 from loglens.operators.metrics import distinct_with_missing
@@ -132,6 +133,36 @@ def failure_status_counts(rows: DataFrame) -> DataFrame:
         F.count_distinct("download_id").alias("clients"))
 
 
+def arrival_delay_report(lines: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per host and arrival date: how late records arrived after their own time.
+
+    A record's own time is its wall-clock timestamp with the written offset
+    applied; it arrives with its first copy. Delays are in seconds. Quantiles
+    are approximate (``percentile_approx``, bounded memory per group); counts
+    and the maximum are exact. The figures show how long a stream must wait
+    for late lines and for re-sent copies.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    fields = parse_fields(F.col("line"))
+    typed = (lines.where(fits_typed_layout(F.col("line")))
+             .select("line_id", "host", "received_at", fields["timestamp"].alias("ts"),
+                     offset_seconds(F.col("line")).alias("offset"))
+             .where(F.col("ts").isNotNull() & fields["download_id"].isNotNull()))
+    first = typed.groupBy("line_id", "host", "ts", "offset").agg(
+        F.min("received_at").alias("arrived"))
+    wall_micros = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
+    delay = (F.unix_micros(F.col("arrived")) - wall_micros) / F.lit(1e6) + F.col("offset")
+    utc_day = F.floor(F.unix_seconds(F.col("arrived")) / F.lit(86400)).cast("int")
+    per_record = first.select("host", F.date_from_unix_date(utc_day).alias("arrival_date"),
+                              delay.alias("delay"))
+    return per_record.groupBy("host", "arrival_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("delay") > F.lit(late_after_seconds)).alias("late_records"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.percentile_approx("delay", 0.5, 10000).alias("p50_delay_seconds"),
+        F.percentile_approx("delay", 0.99, 10000).alias("p99_delay_seconds"))
+
+
 def resent_line_report(lines: DataFrame) -> DataFrame:
     """Source lines delivered more than once: copies and their arrival range.
 

@@ -247,6 +247,10 @@ def failure_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.failure_status_counts(_rows(spark, folder))
 
 
+def arrival_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.arrival_delay_report(read_crawl_lines(spark, folder))
+
+
 def resent_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.resent_line_report(read_crawl_lines(spark, folder))
 

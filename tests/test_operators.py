@@ -169,3 +169,35 @@ def test_history_merge_is_idempotent(spark, scratch_dir):
     assert again.select("line_id").distinct().count() == n_first
     kept = again.where(F.col("line_id") <= 100)
     assert kept.where(F.col("rest") != "loaded before").count() == 0
+
+
+def test_arrival_delay_report_against_brute_force(spark):
+    import datetime as dt
+
+    from loglens.operators import summaries
+    from loglens.sources.tables import CRAWL_LINES_SCHEMA
+
+    base = dt.datetime(2030, 6, 2, 12, 0, 0)
+    rows, want = [], {}
+    for i in range(1, 201):
+        own_utc = base - dt.timedelta(minutes=7 * i)
+        offset_min = 330 if i % 5 == 0 else 0
+        wall = own_utc + dt.timedelta(minutes=offset_min)
+        sign_text = "+05:30" if offset_min else "+00:00"
+        line = log_line("Repo o/n exists", stamp=wall.strftime("%Y-%m-%dT%H:%M:%S") + sign_text)
+        arrival = own_utc + dt.timedelta(seconds=30 * i)
+        rows.append((i, "node-a" if i % 2 else "node-b", "/log", i, arrival, line))
+        if i % 10 == 0:  # a copy arriving later does not change the first arrival
+            rows.append((i, "node-a" if i % 2 else "node-b", "/log", i,
+                         arrival + dt.timedelta(hours=1), line))
+        key = ("node-a" if i % 2 else "node-b", arrival.date())
+        want.setdefault(key, []).append(30.0 * i)
+    df = spark.createDataFrame(rows, CRAWL_LINES_SCHEMA)
+    got = {(r.host, r.arrival_date): r for r in summaries.arrival_delay_report(df, 3000).collect()}
+    assert set(got) == set(want)
+    for key, delays in want.items():
+        r = got[key]
+        assert r.records == len(delays)
+        assert r.max_delay_seconds == max(delays)
+        assert r.late_records == sum(d > 3000 for d in delays)
+        assert min(delays) <= r.p50_delay_seconds <= max(delays)
