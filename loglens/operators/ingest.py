@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.functions.layout import (
     RECORD_COLUMNS,
@@ -90,3 +91,35 @@ def log_rejects(lines: DataFrame) -> DataFrame:
     return (lines.select("line_id", "host", "path", "line_no", "line")
             .where(not_record(F.col("line")))
             .distinct())
+
+
+def write_log_by_date(records: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Store typed records under ``path`` in one folder per log date (``date=...``).
+
+    Records are range-partitioned on (date, line_id) first, so a busy day is
+    written by many tasks and each file holds one slice of one day.
+    """
+    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dated = records.select(*RECORD_COLUMNS, F.to_date("timestamp").alias("date"))
+    (dated.repartitionByRange(n, F.col("date"), F.col("line_id"))
+     .sortWithinPartitions("date", "line_id")
+     .write.partitionBy("date").mode("errorifexists").parquet(path))
+
+
+def read_log_by_date(spark, path: str, first_date=None, last_date=None) -> DataFrame:
+    """Typed records stored by :func:`write_log_by_date`, optionally for a date range.
+
+    The range is a filter on the partition column, so folders outside it are
+    never listed for reading.
+    """
+    schema = T.StructType([
+        T.StructField("line_id", T.LongType()), T.StructField("debug_level", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()), T.StructField("download_id", T.IntegerType()),
+        T.StructField("retrieval_stage", T.StringType()), T.StructField("rest", T.StringType()),
+        T.StructField("date", T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
+    if first_date is not None:
+        df = df.where(F.col("date") >= F.lit(first_date).cast("date"))
+    if last_date is not None:
+        df = df.where(F.col("date") <= F.lit(last_date).cast("date"))
+    return df

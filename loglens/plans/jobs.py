@@ -58,6 +58,13 @@ def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_records(spark, folder, "log")
 
 
+def log_ingest_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed log stored by log date; returns the stored table with its ``date``."""
+    path = work_path(spark, "log-by-date")
+    ingest.write_log_by_date(ingest.log_ingest(read_crawl_lines(spark, folder)), path)
+    return ingest.read_log_by_date(spark, path)
+
+
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(ingest.log_rejects(read_crawl_lines(spark, folder)), "log-rejects")
 

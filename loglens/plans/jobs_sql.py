@@ -86,6 +86,8 @@ _ANYWHERE = "strpos(rest, 'Failed') > 0"
 LOG_SCAN_SQL = _PRELUDE + "SELECT line_id, line FROM lines"
 LOG_VALID_LINES_SQL = _PRELUDE + f"SELECT line_id, line FROM lines WHERE regexp_full_match(line, '{LAYOUT_RE}')"
 LOG_INGEST_SQL = _PRELUDE + f"SELECT {_REC} FROM records"
+LOG_INGEST_PARTITIONED_SQL = _PRELUDE + f"""
+SELECT {_REC}, CAST("timestamp" AS DATE) AS date FROM records"""
 LOG_REJECTS_SQL = _PRELUDE + """
 SELECT line_id, any_value(host) AS host, any_value(path) AS path, any_value(line_no) AS line_no,
        any_value(line) AS line

@@ -201,3 +201,14 @@ def test_arrival_delay_report_against_brute_force(spark):
         assert r.max_delay_seconds == max(delays)
         assert r.late_records == sum(d > 3000 for d in delays)
         assert min(delays) <= r.p50_delay_seconds <= max(delays)
+
+
+def test_log_by_date_prunes_folders(spark, scratch_dir):
+    recs = ingest.log_ingest(_fleet(spark, n=800))
+    path = os.path.join(scratch_dir, "log-by-date")
+    ingest.write_log_by_date(recs, path)
+    assert ingest.read_log_by_date(spark, path).count() == recs.count()
+    one_day = ingest.read_log_by_date(spark, path, "2030-06-03", "2030-06-03")
+    assert "PartitionFilters: [isnotnull(date" in _plan(one_day)
+    want = recs.where(F.to_date("timestamp") == F.lit("2030-06-03").cast("date")).count()
+    assert one_day.count() == want > 0
