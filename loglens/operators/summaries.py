@@ -74,6 +74,35 @@ def repo_first_seen_by_client(rows: DataFrame) -> DataFrame:
                     F.col("f.timestamp").alias("first_seen"), "clients"))
 
 
+def client_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each client: runs of records with no gap above ``gap_minutes``.
+
+    Columns ``download_id, session`` (1-based, in time order), ``first_seen``,
+    ``last_seen`` and ``records``. Inside one time bucket of ``gap_minutes``
+    no gap can exceed the limit, so a session can only start at the first
+    record of a bucket, and it does when the client's previous active bucket
+    ended more than ``gap_minutes`` earlier. Records are therefore first
+    reduced to one row per (client, bucket) with a map-side-merged aggregate;
+    the window per client then runs over at most one row per active bucket,
+    whatever the number of records of a busy client.
+    """
+    width = gap_minutes * 60 * 1_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("timestamp"))
+    recs = unique_records(rows.select("line_id", "download_id", "timestamp"))
+    buckets = (recs.groupBy("download_id", F.floor(micros / F.lit(width)).alias("bucket"))
+               .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+                    F.count(F.lit(1)).alias("n")))
+    by_time = Window.partitionBy("download_id").orderBy("bucket")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("last").over(by_time), F.col("first"))
+    starts = buckets.withColumn("start", F.coalesce(gap > F.lit(width), F.lit(True)).cast("int"))
+    numbered = starts.withColumn("session", F.sum("start").over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return numbered.groupBy("download_id", "session").agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.sum("n").cast("bigint").alias("records"))
+
+
 def client_repo_pairs(rows: DataFrame) -> DataFrame:
     """Every (client, repository) pair with its record count and time range."""
     recs = unique_records(with_repo(rows).where(F.col("repo").isNotNull())

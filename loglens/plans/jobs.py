@@ -246,6 +246,10 @@ def repo_first_seen_by_client(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.repo_first_seen_by_client(_rows(spark, folder))
 
 
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.client_sessions(_rows(spark, folder), 30)
+
+
 def client_repo_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.client_repo_pairs(_rows(spark, folder))
 

@@ -192,6 +192,21 @@ SELECT repo, first_client, first_seen, clients FROM (
            row_number() OVER (PARTITION BY repo ORDER BY "timestamp", download_id) AS rn,
            CAST(count(DISTINCT download_id) OVER (PARTITION BY repo) AS BIGINT) AS clients
     FROM repos WHERE repo IS NOT NULL) WHERE rn = 1"""
+CLIENT_SESSIONS_SQL = _PRELUDE + """
+, gaps AS (
+    SELECT download_id, "timestamp",
+           CASE WHEN lag("timestamp") OVER w IS NULL
+                  OR "timestamp" - lag("timestamp") OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS start
+    FROM records WINDOW w AS (PARTITION BY download_id ORDER BY "timestamp")
+), numbered AS (
+    SELECT download_id, "timestamp",
+           CAST(sum(start) OVER (PARTITION BY download_id ORDER BY "timestamp", start DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS session
+    FROM gaps
+)
+SELECT download_id, session, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       CAST(count(*) AS BIGINT) AS records
+FROM numbered GROUP BY ALL"""
 RESENT_LINE_REPORT_SQL = """
 SELECT line_id, CAST(count(*) AS BIGINT) AS copies, min(received_at) AS first_received,
        max(received_at) AS last_received, any_value(host) AS host, any_value(path) AS path,
