@@ -31,16 +31,17 @@ def _is_record(fields: dict) -> F.Column:
     return fields["timestamp"].isNotNull() & fields["download_id"].isNotNull()
 
 
-def log_rows(lines: DataFrame) -> DataFrame:
+def log_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed record columns for every line that is a record, copies kept.
 
     ``lines`` needs ``line_id`` and ``line``. Output columns are
-    ``line_id, debug_level, timestamp, download_id, retrieval_stage, rest``.
+    ``line_id, debug_level, timestamp, download_id, retrieval_stage, rest``
+    followed by the ``carry`` columns of ``lines`` (such as ``received_at``).
     """
     fields = parse_fields(F.col("line"))
-    return (lines.select("line_id", "line")
+    return (lines.select("line_id", "line", *carry)
             .where(fits_typed_layout(F.col("line")))
-            .select("line_id", *[fields[c].alias(c) for c in RECORD_COLUMNS[1:]])
+            .select("line_id", *[fields[c].alias(c) for c in RECORD_COLUMNS[1:]], *carry)
             .where(F.col("timestamp").isNotNull() & F.col("download_id").isNotNull()))
 
 

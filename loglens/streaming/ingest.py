@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.layout import RECORD_COLUMNS, fits_typed_layout, parse_fields
-from loglens.operators.ingest import not_record
+from loglens.functions.layout import RECORD_COLUMNS
+from loglens.operators.ingest import log_rows, not_record
 from loglens.sources.tables import CRAWL_LINES_SCHEMA
 
 DEFAULT_COPY_DELAY = "2 hours"
@@ -49,10 +49,7 @@ def once_per_line(stream: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> Da
 
 def records_with_arrival(lines: DataFrame) -> DataFrame:
     """Typed record columns plus ``received_at`` for every valid line copy."""
-    fields = parse_fields(F.col("line"))
-    return (lines.where(fits_typed_layout(F.col("line")))
-            .select("line_id", "received_at", *[fields[c].alias(c) for c in RECORD_COLUMNS[1:]])
-            .where(F.col("timestamp").isNotNull() & F.col("download_id").isNotNull()))
+    return log_rows(lines, carry=("received_at",))
 
 
 def start_record_ingest(lines: DataFrame, sink_path: str, checkpoint_path: str,
