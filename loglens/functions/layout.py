@@ -65,7 +65,7 @@ def parse_fields(line: Column) -> dict[str, Column]:
         "timestamp": stamp_text.try_cast("timestamp_ntz"),
         "download_id": client_text.try_cast("int"),
         "retrieval_stage": F.substring_index(F.substring_index(line, ": ", 1), " -- ", -1),
-        "rest": F.substring(line, F.instr(line, ": ") + F.lit(2), F.lit(1 << 30)),
+        "rest": F.substring(line, F.instr(line, ": ") + F.lit(2), F.length(line)),
     }
 
 

@@ -20,6 +20,7 @@ ACCESS = "Access"
 # text other than '/' and '?' after the fifth separator (so that a sixth piece
 # survives when trailing separators are removed).
 _REPO_PREFIX = r"^[^/?]*[/?][^/?]*[/?][^/?]*[/?]repos[/?][^/?]*[/?](?=[/?]*[^/?])[^/?]*"
+_NAMED_REPO = r"^[^/?]*[/?][^/?]*[/?][^/?]*[/?]repos[/?]([^/?]*[/?][^/?]*)"
 
 
 def repo_from_message(rest: Column) -> Column:
@@ -40,12 +41,24 @@ def repo_from_message(rest: Column) -> Column:
     return F.when(rest.contains("repos"), repo)
 
 
-def short_name(repo: Column) -> Column:
-    """Text after the first ``/`` of ``owner/name``; null when that is empty.
+def names_repo(rest: Column, short: bool = False) -> Column:
+    """Whether a message names a repository; with ``short``, one with a short name."""
+    pattern = _REPO_PREFIX + "(?<=[^/?])" if short else _REPO_PREFIX
+    return F.coalesce(rest.contains("repos") & rest.rlike(pattern), F.lit(False))
+
+
+def named_repo(rest: Column) -> Column:
+    """The repository of a message that :func:`names_repo` accepts, by one match.
 
-    ``owner`` holds no ``/``, so this is the trailing run of non-``/`` text.
+    Filtering with that test first, instead of on this column, keeps Spark from
+    running the extraction in the scan's filter as well.
     """
-    return F.regexp_substr(repo, F.lit(r"[^/]+\z"))
+    return F.translate(F.regexp_extract(rest, _NAMED_REPO, 1), "?", "/")
+
+
+def short_name(repo: Column) -> Column:
+    """Text after the ``/`` of ``owner/name``; null when that is empty."""
+    return F.nullif(F.substring_index(repo, "/", -1), F.lit(""))
 
 
 def failed_prefix(rest: Column) -> Column:
@@ -77,6 +90,6 @@ def access_key(rest: Column) -> Column:
     """
     at = F.instr(rest, ACCESS)
     before = F.substring(rest, F.lit(1), at - F.lit(1))
-    after = F.substring(rest, at, F.lit(1 << 30))
+    after = F.substring(rest, at, F.length(rest))
     piece = F.concat(F.substring_index(before, ",", -1), F.substring_index(after, ",", 1))
     return F.substring_index(F.rtrim(piece), " ", -1)

@@ -2,9 +2,8 @@
 
 * distinct repositories: HyperLogLog++ (``approx_count_distinct``), one
   fixed-size register array per group, merged across tasks.
-* heavy repositories: a hashed count table of ``depth`` x ``width`` cells
-  (a count-min layout) finds the few candidates whose every cell is heavy;
-  only those are then counted exactly.
+* heavy repositories: counted exactly, as one row a repository is little next
+  to the log, and listed from a share of the total on.
 * hourly shares: a Bernoulli sample decided by a seeded hash of ``line_id``,
   so every copy of a line is kept or dropped together and reruns agree.
 """
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.ingest import unique_records
 from loglens.operators.metrics import hour_of
-from loglens.operators.records import API_STAGE, with_repo
+from loglens.operators.records import API_STAGE, with_named_repo, with_repo
 
 
 def _approx_distinct_with_missing(col: str, rsd: float):
@@ -38,42 +37,17 @@ def approx_distinct_repos_per_client(rows: DataFrame, rsd: float = 0.01) -> Data
         _approx_distinct_with_missing("repo", rsd).alias("n_est"))
 
 
-def approx_repo_counts(rows: DataFrame, stage: str = API_STAGE, support: float = 0.001,
-                       depth: int = 4, width: int = 1 << 16) -> DataFrame:
-    """Repositories named by at least ``support`` of the API-client records.
+def approx_repo_counts(rows: DataFrame, stage: str = API_STAGE, support: float = 0.001) -> DataFrame:
+    """Repositories named by at least ``support`` of the API-client records that name one.
 
-    Pass 1 counts records per (row, cell) of a ``depth`` x ``width`` hash
-    table: at most ``depth * width`` groups, whatever the data size. A cell's
-    count is at least the count of every repository hashed into it, so every
-    repository at or above the support has a heavy cell in every row; as a
-    row's counts sum to N, each row has at most ``1 / support`` heavy cells,
-    which bounds the broadcast tables of pass 2. Records whose cells are heavy
-    in every row are the candidates, and only they are counted exactly, so
-    each reported ``n_est`` is the true count.
+    One partial count per repository, kept where it reaches the share of the
+    total. So each reported ``n_est`` is the true count.
     """
-    named = (with_repo(rows.where(F.col("retrieval_stage") == F.lit(stage)))
-             .where(F.col("repo").isNotNull()))
-    recs = unique_records(named.select("line_id", "repo"))
-    cells = [F.pmod(F.xxhash64(F.lit(i), F.col("repo")), F.lit(width)).alias(f"_c{i}")
-             for i in range(depth)]
-    hashed = recs.select("repo", *cells)
-    table = (hashed.select(F.explode(F.array(*[
-                 F.struct(F.lit(i).alias("row"), F.col(f"_c{i}").alias("cell"))
-                 for i in range(depth)])).alias("rc"))
-             .select("rc.row", "rc.cell")
-             .groupBy("row", "cell").agg(F.count(F.lit(1)).alias("cnt")))
-    per_row = Window.partitionBy("row")
-    heavy = (table.withColumn("total", F.sum("cnt").over(per_row))
-             .where(F.col("cnt") >= F.lit(support) * F.col("total")))
-    candidates = hashed
-    for i in range(depth):
-        hot = heavy.where(F.col("row") == F.lit(i)).select(
-            F.col("cell").alias(f"_c{i}"), F.col("total").alias(f"_t{i}"))
-        candidates = candidates.join(F.broadcast(hot), f"_c{i}", "inner")
-    counted = candidates.groupBy("repo").agg(F.count(F.lit(1)).alias("n_est"),
-                                            F.max("_t0").alias("_total"))
-    return (counted.where(F.col("n_est") >= F.lit(support) * F.col("_total"))
-            .select("repo", F.col("n_est").cast("bigint").alias("n_est")))
+    named = with_named_repo(rows.where(F.col("retrieval_stage") == F.lit(stage)))
+    counts = unique_records(named.select("line_id", "repo")).groupBy("repo").agg(F.count(F.lit(1)).alias("n_est"))
+    total = counts.agg(F.sum("n_est").alias("total"))
+    return (counts.join(F.broadcast(total))  # one row
+            .where(F.col("n_est") >= F.lit(support) * F.col("total")).select("repo", "n_est"))
 
 
 def sampled(line_id, fraction: float, seed: int) -> F.Column:
@@ -89,5 +63,5 @@ def approx_busiest_hour_sample(rows: DataFrame, fraction: float = 0.01,
     per_hour = rows.groupBy(hour_of().alias("hour")).agg(
         F.count_distinct(F.when(keep, F.col("line_id"))).alias("k"))
     total = F.sum("k").over(Window.partitionBy())  # at most 24 rows
-    return per_hour.select("hour", F.coalesce(F.col("k") / total, F.lit(0.0))
+    return per_hour.select("hour", F.coalesce(F.try_divide(F.col("k"), total), F.lit(0.0))
                            .cast("double").alias("share_est"))

@@ -7,7 +7,8 @@ quoted field that holds a comma is split like any other text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.catalog_fields import catalog_fields, field_count
@@ -71,3 +72,24 @@ def catalog_latest(catalog: DataFrame, current: DataFrame | None = None) -> Data
             .groupBy("id").agg(winner.alias("w"))
             .select("id", F.col("w.line_id").alias("line_id"),
                     *[F.col(f"w.{c}").alias(c) for c in CATALOG_FIELDS if c != "id"]))
+
+
+def upsert_current(spark: SparkSession, path: str, catalog: DataFrame) -> DataFrame:
+    """Bring the stored current catalog at ``path`` up to date with an export, and return it.
+
+    Each upsert writes a new version from the latest one, so a failed run leaves
+    the table as it was; running it again with the same export changes no row.
+    """
+    schema = catalog_latest(catalog).schema
+    try:
+        versions = spark.read.schema(schema.add("version", "int")).parquet(path)
+        last = versions.agg(F.max("version")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    current = None if last is None else versions.where(F.col("version") == F.lit(last))
+    version = f"{path}/version={0 if last is None else last + 1}"
+    merged = catalog_latest(catalog, current)
+    merged.write.mode("overwrite").parquet(version)
+    return spark.read.schema(merged.schema).parquet(version)

@@ -34,8 +34,7 @@ def _listings_per_name(catalog: DataFrame) -> DataFrame:
 
 def _records_per_name(rows: DataFrame) -> DataFrame:
     """``repo_name, records, failures`` over records that name a repository."""
-    recs = unique_records(with_repo_name(rows)
-                          .where(F.col("repo_name").isNotNull())
+    recs = unique_records(with_repo_name(rows, short=True)
                           .select("line_id", "repo_name",
                                   failed_anywhere(F.col("rest")).alias("failed")))
     return recs.groupBy("repo_name").agg(F.count(F.lit(1)).alias("records"),
@@ -44,7 +43,7 @@ def _records_per_name(rows: DataFrame) -> DataFrame:
 
 def log_catalog_join(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (record, catalog row) pair whose short names are equal."""
-    named = unique_records(with_repo_name(rows).where(F.col("repo_name").isNotNull())
+    named = unique_records(with_repo_name(rows, short=True)
                            .select("line_id", "download_id", "retrieval_stage", "rest",
                                    "repo", "repo_name"))
     cat = _named(catalog).select(F.col("name"), F.col("line_id").alias("catalog_line_id"),
@@ -106,7 +105,7 @@ def catalog_repo_activity(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def catalog_repos_without_activity(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Named catalog rows whose short name no record mentions."""
-    mentioned = (with_repo_name(rows).where(F.col("repo_name").isNotNull())
+    mentioned = (with_repo_name(rows, short=True)
                  .select("repo_name").distinct())
     cat = _named(catalog).select(F.col("line_id").alias("catalog_line_id"), "id", "name", "url")
     return cat.join(mentioned, cat["name"] == mentioned["repo_name"], "left_anti")

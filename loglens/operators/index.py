@@ -9,14 +9,14 @@ lookup reads only the files of its key:
   key, files sorted by key, for fields with very many distinct values; a
   lookup reads one directory and skips row groups by their key statistics.
 
-Before writing, records are range-partitioned on (key, line_id), so the
-records of the hottest key are spread over many tasks and files instead of
-one, and each file holds a contiguous key range.
+Records are brought together by folder before writing, in partitions of bounded
+size, so the hottest key is written by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,56 +52,67 @@ def index_schema(field: str = "download_id", layout: str = "value") -> T.StructT
 
 
 def write_index(records: DataFrame, path: str, field: str = "download_id",
-                layout: str = "value", buckets: int = 256,
-                partitions: int | None = None, max_records_per_file: int = 5_000_000) -> None:
-    """Write the index of ``records`` (one row per record) under ``path``."""
-    spark = records.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [field, *[c for c in RECORD_COLUMNS if c != field]]
-    rows = records.select(*cols)
-    writer_opts = {"maxRecordsPerFile": str(max_records_per_file)}
-    if layout == "value":
-        out = (rows.repartitionByRange(n, F.col(field), F.col("line_id"))
-               .sortWithinPartitions(field, "line_id"))
-        out.write.options(**writer_opts).partitionBy(field).mode("errorifexists").parquet(path)
-    elif layout == "bucket":
-        out = (rows.withColumn(BUCKET_COL, _bucket_of(F.col(field), buckets))
-               .repartitionByRange(n, F.col(field), F.col("line_id"))
-               .sortWithinPartitions(BUCKET_COL, field, "line_id"))
-        out.write.options(**writer_opts).partitionBy(BUCKET_COL).mode("errorifexists").parquet(path)
-    else:
+                layout: str = "value", buckets: int = 256, max_records_per_file: int = 5_000_000) -> None:
+    """Write the index of ``records`` (one row per record) under ``path``.
+
+    Spark sizes the partitions at run time and splits those of a busy key. How
+    the index is laid out is stored beside it, last, so a half-written index is
+    never read.
+    """
+    if layout not in ("value", "bucket"):
         raise ValueError(f"unknown index layout {layout!r}")
+    rows = records.select(field, *[c for c in RECORD_COLUMNS if c != field])
+    folder = field
+    if layout == "bucket":
+        folder = BUCKET_COL
+        rows = rows.withColumn(BUCKET_COL, _bucket_of(F.col(field), buckets))
+    (rows.hint("rebalance", folder).sortWithinPartitions(*dict.fromkeys([folder, field, "line_id"]))
+     .write.option("maxRecordsPerFile", max_records_per_file).partitionBy(folder)
+     .mode("errorifexists").parquet(f"{path}/records"))
+    settings = records.sparkSession.range(1).select(
+        F.lit(field).alias("field"), F.lit(layout).alias("layout"), F.lit(buckets).alias("buckets"))
+    settings.write.mode("errorifexists").parquet(f"{path}/settings")
+
 
+def _settings(spark: SparkSession, path: str) -> Row:
+    return spark.read.schema("field string, layout string, buckets int").parquet(f"{path}/settings").first()
 
-def read_index(spark: SparkSession, path: str, field: str = "download_id",
-               layout: str = "value") -> DataFrame:
-    return spark.read.schema(index_schema(field, layout)).parquet(path)
 
+def index_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a complete index lies at ``path``."""
+    try:
+        return _settings(spark, path) is not None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
-def index_lookup(spark: SparkSession, path: str, value, field: str = "download_id",
-                 layout: str = "value", buckets: int = 256) -> DataFrame:
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    found = _settings(spark, path)
+    return spark.read.schema(index_schema(found.field, found.layout)).parquet(f"{path}/records")
+
+
+def index_lookup(spark: SparkSession, path: str, value) -> DataFrame:
     """All records stored under one key; an absent key gives no rows.
 
     The value is cast to the key column's type before it is compared or
     hashed, so an int and a long spelling of the same key find the same files.
     """
-    key = F.lit(value).cast(RECORD_TYPES[field])
-    index = read_index(spark, path, field, layout)
-    hit = F.col(field) == key
-    if layout == "bucket":
-        hit = (F.col(BUCKET_COL) == _bucket_of(key, buckets)) & hit
-    return index.where(hit).select(field, *[c for c in RECORD_COLUMNS if c != field])
+    found = _settings(spark, path)
+    key = F.lit(value).cast(RECORD_TYPES[found.field])
+    hit = F.col(found.field) == key
+    if found.layout == "bucket":
+        hit = (F.col(BUCKET_COL) == _bucket_of(key, found.buckets)) & hit
+    return read_index(spark, path).where(hit).select(found.field, *[c for c in RECORD_COLUMNS if c != found.field])
 
 
-def index_key_counts(spark: SparkSession, path: str, field: str = "download_id",
-                     layout: str = "value") -> DataFrame:
+def index_key_counts(spark: SparkSession, path: str) -> DataFrame:
     """``key, n_records``: every key of a stored index with its number of records."""
-    index = read_index(spark, path, field, layout)
-    return index.groupBy(F.col(field).alias("key")).agg(F.count(F.lit(1)).alias("n_records"))
+    field = _settings(spark, path).field
+    return read_index(spark, path).groupBy(F.col(field).alias("key")).agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def distinct_repos_via_index(spark: SparkSession, path: str, client: int = 22,
-                             layout: str = "value", buckets: int = 256) -> DataFrame:
+def distinct_repos_via_index(spark: SparkSession, path: str, client: int = 22) -> DataFrame:
     """One row ``n``: a client's distinct repositories, read through the index."""
-    found = index_lookup(spark, path, client, "download_id", layout, buckets)
-    return with_repo(found).agg(distinct_with_missing("repo").alias("n"))
+    return with_repo(index_lookup(spark, path, client)).agg(distinct_with_missing("repo").alias("n"))

@@ -94,15 +94,14 @@ def log_rejects(lines: DataFrame) -> DataFrame:
             .distinct())
 
 
-def write_log_by_date(records: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_log_by_date(records: DataFrame, path: str) -> None:
     """Store typed records under ``path`` in one folder per log date (``date=...``).
 
-    Records are range-partitioned on (date, line_id) first, so a busy day is
-    written by many tasks and each file holds one slice of one day.
+    Records are first brought together by date in partitions that Spark sizes at
+    run time, so a busy day is written by many tasks.
     """
-    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dated = records.select(*RECORD_COLUMNS, F.to_date("timestamp").alias("date"))
-    (dated.repartitionByRange(n, F.col("date"), F.col("line_id"))
+    (dated.hint("rebalance", "date")
      .sortWithinPartitions("date", "line_id")
      .write.partitionBy("date").mode("errorifexists").parquet(path))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglens.functions.messages import failed_prefix
 from loglens.operators.ingest import unique_records
 from loglens.operators.ranking import add_rank, top_rows
-from loglens.operators.records import API_STAGE, with_access_key, with_repo
+from loglens.operators.records import API_STAGE, with_access_key, with_named_repo, with_repo
 
 
 def n_records() -> Column:
@@ -137,7 +137,7 @@ def hour_counts(rows: DataFrame) -> DataFrame:
 
 
 def repo_counts(rows: DataFrame, stage: str = API_STAGE) -> DataFrame:
-    named = with_repo(_stage(rows, stage)).where(F.col("repo").isNotNull())
+    named = with_named_repo(_stage(rows, stage))
     return count_records_by(named, "repo")
 
 

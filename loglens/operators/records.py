@@ -15,7 +15,9 @@ from loglens.functions.messages import (
     access_key,
     failed_anywhere,
     failed_prefix,
+    named_repo,
     names_access_key,
+    names_repo,
     repo_from_message,
     short_name,
 )
@@ -35,11 +37,17 @@ def log_repos(rows: DataFrame) -> DataFrame:
         with_repo(rows).select("line_id", "download_id", "retrieval_stage", "repo"))
 
 
-def with_repo_name(rows: DataFrame) -> DataFrame:
-    """Records naming a repository, with ``repo`` and its short ``repo_name``."""
-    return (with_repo(rows)
-            .where(F.col("repo").isNotNull())
-            .withColumn("repo_name", short_name(F.col("repo"))))
+def with_named_repo(rows: DataFrame, short: bool = False) -> DataFrame:
+    """Only the records that name a repository, with ``repo``."""
+    return rows.where(names_repo(F.col("rest"), short)).withColumn("repo", named_repo(F.col("rest")))
+
+
+def with_repo_name(rows: DataFrame, short: bool = False) -> DataFrame:
+    """Records naming a repository, with ``repo`` and its short ``repo_name``.
+
+    The short name may be null, unless ``short`` leaves such records out.
+    """
+    return with_named_repo(rows, short).withColumn("repo_name", short_name(F.col("repo")))
 
 
 def log_repo_names(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from loglens.functions.layout import fits_typed_layout, offset_seconds, parse_fi
 from loglens.functions.messages import failed_prefix
 from loglens.operators.ingest import unique_records
 from loglens.operators.metrics import distinct_with_missing
-from loglens.operators.records import API_STAGE, with_access_key, with_repo
+from loglens.operators.records import API_STAGE, with_access_key, with_named_repo, with_repo
 
 
 def client_activity_summary(rows: DataFrame, stage: str = API_STAGE) -> DataFrame:
@@ -35,7 +35,7 @@ def client_activity_summary(rows: DataFrame, stage: str = API_STAGE) -> DataFram
 
 def repo_activity_summary(rows: DataFrame) -> DataFrame:
     """One row per repository, all stages: records, failures, clients, time range."""
-    recs = unique_records(with_repo(rows).where(F.col("repo").isNotNull()).select(
+    recs = unique_records(with_named_repo(rows).select(
         "line_id", "repo", "download_id", "timestamp",
         failed_prefix(F.col("rest")).alias("failed")))
     return recs.groupBy("repo").agg(
@@ -65,7 +65,7 @@ def repo_first_seen_by_client(rows: DataFrame) -> DataFrame:
     client. One aggregate per repository (the minimum of a struct led by the
     time), merged partially on every map task.
     """
-    recs = unique_records(with_repo(rows).where(F.col("repo").isNotNull())
+    recs = unique_records(with_named_repo(rows)
                           .select("line_id", "repo", "download_id", "timestamp"))
     first = F.min(F.struct(F.col("timestamp"), F.col("download_id")))
     return (recs.groupBy("repo")
@@ -105,7 +105,7 @@ def client_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def client_repo_pairs(rows: DataFrame) -> DataFrame:
     """Every (client, repository) pair with its record count and time range."""
-    recs = unique_records(with_repo(rows).where(F.col("repo").isNotNull())
+    recs = unique_records(with_named_repo(rows)
                           .select("line_id", "download_id", "repo", "timestamp"))
     return recs.groupBy("download_id", "repo").agg(
         F.count(F.lit(1)).alias("n"),
@@ -116,8 +116,7 @@ def client_repo_pairs(rows: DataFrame) -> DataFrame:
 def daily_distinct_repos(rows: DataFrame, stage: str = API_STAGE) -> DataFrame:
     """Per calendar date: distinct repositories the API client requested, and records."""
     recs = unique_records(
-        with_repo(rows.where(F.col("retrieval_stage") == F.lit(stage)))
-        .where(F.col("repo").isNotNull())
+        with_named_repo(rows.where(F.col("retrieval_stage") == F.lit(stage)))
         .select("line_id", "repo", F.to_date("timestamp").alias("date")))
     return recs.groupBy("date").agg(F.count_distinct("repo").alias("n"),
                                     F.count(F.lit(1)).alias("records"))
@@ -130,8 +129,7 @@ def top_repos_per_client(rows: DataFrame, k: int = 3, stage: str = API_STAGE) ->
     limit before the shuffle by client, so a client with millions of
     repositories sends at most ``k`` rows per map task to that shuffle.
     """
-    named = (with_repo(rows.where(F.col("retrieval_stage") == F.lit(stage)))
-             .where(F.col("repo").isNotNull()))
+    named = (with_named_repo(rows.where(F.col("retrieval_stage") == F.lit(stage))))
     counts = named.groupBy("download_id", "repo").agg(
         F.count_distinct("line_id").cast("bigint").alias("n"))
     w = Window.partitionBy("download_id").orderBy(F.col("n").desc(), F.col("repo").asc())

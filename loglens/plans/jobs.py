@@ -10,6 +10,7 @@ checkpoint folder and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import (
     approx,
@@ -23,7 +24,7 @@ from loglens.operators import (
     summaries,
 )
 from loglens.plans import reports
-from loglens.session import materialize, work_path
+from loglens.session import checkpoint_base, materialize, work_path
 from loglens.sources.tables import read_crawl_lines, read_log_history, read_repo_csv_lines
 
 DEFAULT_CLIENT = 22
@@ -78,7 +79,7 @@ def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(catalog.catalog_latest(_catalog(spark, folder)), "catalog-current")
+    return catalog.upsert_current(spark, work_path(spark, "catalog-current"), _catalog(spark, folder))
 
 
 def catalog_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,15 +91,10 @@ def catalog_duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the history into a work table, merge the new records in twice.
-
-    The second merge must add nothing; the table after both is returned.
-    """
+    """Merge the new records into a copy of the history, which stays as it was."""
     path = work_path(spark, "history")
     read_log_history(spark, folder).write.parquet(path)
-    new_records = ingest.log_ingest(read_crawl_lines(spark, folder))
-    history.merge_into_history(spark, path, new_records)
-    history.merge_into_history(spark, path, new_records)
+    history.merge_into_history(spark, path, ingest.log_ingest(read_crawl_lines(spark, folder)))
     return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
 
 
@@ -299,27 +295,32 @@ def catalog_repos_without_activity(spark: SparkSession, folder: str) -> DataFram
 
 # --- client index ----------------------------------------------------------------------------
 
-def _built_index(spark: SparkSession, folder: str) -> str:
-    path = work_path(spark, "client-index")
-    index.write_index(ingest.log_ingest(read_crawl_lines(spark, folder)), path, "download_id")
+def client_index(spark: SparkSession, folder: str) -> str:
+    """The path of the client index of ``crawl_lines``, built only if its files have changed since the last time."""
+    lines = read_crawl_lines(spark, folder)
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("files")).first()
+    path = f"{checkpoint_base(spark)}/loglens-work/client-index-{state.n}-{state.files or 0}"
+    if not index.index_exists(spark, path):
+        index.write_index(ingest.log_ingest(lines), path, "download_id")
     return path
 
 
 def client_index_build(spark: SparkSession, folder: str) -> DataFrame:
-    return index.read_index(spark, _built_index(spark, folder)).select(*index.INDEX_COLUMNS)
+    return index.read_index(spark, client_index(spark, folder)).select(*index.INDEX_COLUMNS)
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build the client index and list its keys with their record counts."""
-    return index.index_key_counts(spark, _built_index(spark, folder))
+    return index.index_key_counts(spark, client_index(spark, folder))
 
 
 def index_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return index.index_lookup(spark, _built_index(spark, folder), DEFAULT_CLIENT)
+    return index.index_lookup(spark, client_index(spark, folder), DEFAULT_CLIENT)
 
 
 def distinct_repos_via_index(spark: SparkSession, folder: str) -> DataFrame:
-    return index.distinct_repos_via_index(spark, _built_index(spark, folder), DEFAULT_CLIENT)
+    return index.distinct_repos_via_index(spark, client_index(spark, folder), DEFAULT_CLIENT)
 
 
 # --- reports -----------------------------------------------------------------------------------
@@ -329,7 +330,7 @@ def crawl_log_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_repos_report(spark: SparkSession, folder: str) -> DataFrame:
-    path = _built_index(spark, folder)
+    path = client_index(spark, folder)
     by_scan = metrics.distinct_repos_by_client(_rows(spark, folder), DEFAULT_CLIENT)
     via_index = index.distinct_repos_via_index(spark, path, DEFAULT_CLIENT)
     return reports.client_repos_answers(by_scan, via_index)

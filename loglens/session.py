@@ -42,15 +42,14 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``); there is deliberately no fallback to a
-    machine-local folder.
+    ``SparkContext.setCheckpointDir``), else the SQL warehouse, which a cluster
+    shares as well.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "loglens needs a shared folder: set spark.checkpoint.dir for the session")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
@@ -69,7 +68,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

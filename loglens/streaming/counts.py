@@ -1,12 +1,8 @@
 """Running counters over the log stream, exact across restarts.
 
-Each micro-batch holds the records that arrived in it, copies already
-removed by the watermarked dedup of :mod:`loglens.streaming.ingest`. The
-batch is aggregated to one small row per key and written to its own folder,
-``batch_id=<n>``, replacing that folder if the batch runs again after a
-failure; Spark replays a batch with the same offsets and dedup state, so the
-replacement is identical. The current totals are the sum of all batch
-folders, which :func:`running_totals` reads as a plain batch query; late
+Each micro-batch first stores its new lines (see :mod:`loglens.streaming.ingest`),
+then counts them into a folder of its own, ``batch_id=<n>``. A batch that runs
+again after a failure replaces both. The totals are the sum of all folders; late
 lines add to their hour whenever they arrive, as no window is ever closed.
 """
 
@@ -22,23 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions.messages import access_key, failed_prefix, names_access_key
 from loglens.operators.metrics import hour_start
 from loglens.operators.records import API_STAGE
-from loglens.streaming.ingest import DEFAULT_COPY_DELAY, once_per_line, records_with_arrival
+from loglens.streaming.ingest import records_with_arrival, store_once
 
 BATCH_COL = "batch_id"
 
 
-def _start_partials(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
-                    partials_path: str, checkpoint_path: str,
-                    available_now: bool = True) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (aggregate(batch).write.mode("overwrite")
-         .parquet(f"{partials_path}/{BATCH_COL}={batch_id}"))
+def _start_partials(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
+                    partials_path: str, checkpoint_path: str) -> StreamingQuery:
+    def count(stored: DataFrame, batch_id: int) -> None:
+        aggregate(stored).write.mode("overwrite").parquet(f"{partials_path}/{BATCH_COL}={batch_id}")
 
-    writer = (stream.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return store_once(rows, f"{checkpoint_path}-lines", checkpoint_path, then=count)
 
 
 def running_totals(spark: SparkSession, partials_path: str, keys: list[str],
@@ -60,11 +50,9 @@ def _hourly(batch: DataFrame) -> DataFrame:
     return batch.groupBy(hour_start().alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def start_hourly_counts(lines: DataFrame, partials_path: str, checkpoint_path: str,
-                        copy_delay: str = DEFAULT_COPY_DELAY,
-                        available_now: bool = True) -> StreamingQuery:
-    stream = once_per_line(records_with_arrival(lines), copy_delay).select("timestamp")
-    return _start_partials(stream, _hourly, partials_path, checkpoint_path, available_now)
+def start_hourly_counts(lines: DataFrame, partials_path: str, checkpoint_path: str) -> StreamingQuery:
+    stream = records_with_arrival(lines).select("line_id", "received_at", "timestamp")
+    return _start_partials(stream, _hourly, partials_path, checkpoint_path)
 
 
 # --- per client -------------------------------------------------------------------
@@ -82,12 +70,9 @@ def _per_client(batch: DataFrame) -> DataFrame:
         F.count_if(api & failed_prefix(F.col("rest"))).alias("api_failures"))
 
 
-def start_client_counts(lines: DataFrame, partials_path: str, checkpoint_path: str,
-                        copy_delay: str = DEFAULT_COPY_DELAY,
-                        available_now: bool = True) -> StreamingQuery:
-    stream = (once_per_line(records_with_arrival(lines), copy_delay)
-              .select("download_id", "retrieval_stage", "rest"))
-    return _start_partials(stream, _per_client, partials_path, checkpoint_path, available_now)
+def start_client_counts(lines: DataFrame, partials_path: str, checkpoint_path: str) -> StreamingQuery:
+    stream = records_with_arrival(lines).select("line_id", "received_at", "download_id", "retrieval_stage", "rest")
+    return _start_partials(stream, _per_client, partials_path, checkpoint_path)
 
 
 # --- per access key ------------------------------------------------------------------
@@ -101,10 +86,7 @@ def _per_key(batch: DataFrame) -> DataFrame:
     return batch.groupBy("access_key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def start_access_key_failures(lines: DataFrame, partials_path: str, checkpoint_path: str,
-                              copy_delay: str = DEFAULT_COPY_DELAY,
-                              available_now: bool = True) -> StreamingQuery:
+def start_access_key_failures(lines: DataFrame, partials_path: str, checkpoint_path: str) -> StreamingQuery:
     failed = records_with_arrival(lines).where(names_access_key(F.col("rest")))
-    stream = (once_per_line(failed, copy_delay)
-              .select(access_key(F.col("rest")).alias("access_key")))
-    return _start_partials(stream, _per_key, partials_path, checkpoint_path, available_now)
+    stream = failed.select("line_id", "received_at", access_key(F.col("rest")).alias("access_key"))
+    return _start_partials(stream, _per_key, partials_path, checkpoint_path)

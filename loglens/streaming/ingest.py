@@ -1,29 +1,29 @@
-"""Streaming ingest of shipped log lines.
-
-Lines arrive in ``received_at`` order; a re-sent copy of a ``line_id`` arrives
-at most ``copy_delay`` after the first. Each stream removes copies with
-``dropDuplicatesWithinWatermark`` on ``line_id``, watermarked on
-``received_at`` with that delay, so its state holds only the ids of the last
-``copy_delay`` of arrivals instead of every id ever seen. A line's own
-timestamp plays no part in the watermark, so a line written two days before
-it arrives is still ingested.
-
-Sinks are Parquet file sinks with a checkpoint folder: Spark records source
-offsets, dedup state and committed files there, so a stopped or failed query
-resumes where it left off and every row is written exactly once.
+"""Streaming ingest of shipped log lines, each line once.
+
+A re-sent copy of a line keeps its ``line_id`` and arrives within ``copy_hours``
+of the first. Every micro-batch is reduced to one row per line, and lines that an
+earlier batch stored are left out. Only ids that arrived in the neighbouring
+hours are compared, as the sink is stored by hour of arrival. Nothing depends on
+the order in which files are read, and no line is too late.
+
+A batch has a folder of its own, which it replaces when it runs again after a
+failure, so a stopped stream resumes without loss or copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.layout import RECORD_COLUMNS
 from loglens.operators.ingest import log_rows, not_record
 from loglens.sources.tables import CRAWL_LINES_SCHEMA
 
-DEFAULT_COPY_DELAY = "2 hours"
+COPY_HOURS = 2
+_STORED_BY = [T.StructField("batch_id", T.LongType()), T.StructField("arrival_hour", T.LongType())]
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -41,42 +41,58 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def once_per_line(stream: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
-    """Keep the first arriving copy of every ``line_id``."""
-    return (stream.withWatermark("received_at", copy_delay)
-            .dropDuplicatesWithinWatermark(["line_id"]))
-
-
 def records_with_arrival(lines: DataFrame) -> DataFrame:
     """Typed record columns plus ``received_at`` for every valid line copy."""
     return log_rows(lines, carry=("received_at",))
 
 
-def start_record_ingest(lines: DataFrame, sink_path: str, checkpoint_path: str,
-                        copy_delay: str = DEFAULT_COPY_DELAY,
-                        available_now: bool = True) -> StreamingQuery:
-    """Write each valid ``line_id`` once to the typed log table at ``sink_path``."""
-    records = once_per_line(records_with_arrival(lines), copy_delay).select(*RECORD_COLUMNS)
-    writer = (records.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink_path)
-
-
-def start_reject_quarantine(lines: DataFrame, sink_path: str, checkpoint_path: str,
-                            copy_delay: str = DEFAULT_COPY_DELAY,
-                            available_now: bool = True) -> StreamingQuery:
-    """Write each rejected ``line_id`` once to the quarantine at ``sink_path``."""
-    rejects = (once_per_line(lines.where(not_record(F.col("line"))), copy_delay)
-               .select("line_id", "host", "path", "line_no", "line"))
-    writer = (rejects.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink_path)
-
-
-def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The committed rows of a file sink (its metadata log decides which files count)."""
-    return spark.read.parquet(sink_path)
+def _new_lines(batch: DataFrame, batch_id: int, sink_path: str, copy_hours: int) -> DataFrame:
+    """One row of each line that no earlier batch holds, with its ``arrival_hour``."""
+    hour = F.floor(F.unix_timestamp("received_at") / 3600).cast("long")
+    rows = batch.withColumn("arrival_hour", hour)
+    hours = rows.agg(F.min("arrival_hour").alias("first"), F.max("arrival_hour").alias("last")).first()
+    first = rows.groupBy("line_id").agg(F.min("arrival_hour").alias("arrival_hour"))
+    rows = rows.drop("received_at").join(first, ["line_id", "arrival_hour"], "left_semi").distinct()
+    if batch_id == 0 or hours["first"] is None:
+        return rows
+    schema = T.StructType([T.StructField("line_id", T.LongType()), *_STORED_BY])
+    stored = batch.sparkSession.read.schema(schema).parquet(sink_path).where(
+        (F.col("batch_id") < batch_id)
+        & F.col("arrival_hour").between(hours["first"] - copy_hours, hours["last"] + copy_hours))
+    return rows.join(stored.select("line_id"), "line_id", "left_anti")
+
+
+def store_once(rows: DataFrame, sink_path: str, checkpoint_path: str, copy_hours: int = COPY_HOURS,
+               then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Store each ``line_id`` of a stream once, up to the end of the present input.
+
+    Copies of a line must agree in every column but ``received_at``, which is not
+    stored. ``then`` gets the rows that a batch has stored and its number, and
+    must replace what it wrote for that number before.
+    """
+    schema = T.StructType([f for f in rows.schema.fields if f.name != "received_at"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{sink_path}/batch_id={batch_id}"
+        (_new_lines(batch, batch_id, sink_path, copy_hours)
+         .write.partitionBy("arrival_hour").mode("overwrite").parquet(folder))
+        if then:
+            then(batch.sparkSession.read.schema(schema).parquet(folder), batch_id)
+
+    return (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+            .trigger(availableNow=True).start())
+
+
+def start_record_ingest(lines: DataFrame, sink_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Write each valid line once to the typed log table at ``sink_path``."""
+    return store_once(records_with_arrival(lines), sink_path, checkpoint_path)
+
+
+def start_reject_quarantine(lines: DataFrame, sink_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Write each rejected line once to the quarantine at ``sink_path``."""
+    return store_once(lines.where(not_record(F.col("line"))), sink_path, checkpoint_path)
+
+
+def read_sink(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows of a stream with the columns of ``schema``."""
+    return spark.read.schema(schema).parquet(sink_path)

@@ -6,7 +6,11 @@ import datetime as dt
 import os
 
 
+from pyspark.errors import StreamingQueryException
+
+from loglens.functions.layout import RECORD_COLUMNS
 from loglens.operators import ingest, metrics
+from loglens.operators.index import index_schema
 from loglens.sources.tables import CRAWL_LINES_SCHEMA
 from loglens.streaming import counts
 from loglens.streaming import ingest as stream_ingest
@@ -56,9 +60,9 @@ def test_ingest_and_counts_survive_restarts(spark, scratch_dir):
 
     everything = spark.createDataFrame([r for b in batches for r in b], CRAWL_LINES_SCHEMA)
     want = sorted(tuple(r) for r in ingest.log_ingest(everything).collect())
-    got = sorted(tuple(r) for r in stream_ingest.read_sink(spark, sink).collect())
+    got = sorted(tuple(r) for r in stream_ingest.read_sink(spark, sink, index_schema("line_id")).select(*RECORD_COLUMNS).collect())
     assert got == want and len(got) == 80
-    rejects = sorted(r.line_id for r in stream_ingest.read_sink(spark, rej).collect())
+    rejects = sorted(r.line_id for r in stream_ingest.read_sink(spark, rej, CRAWL_LINES_SCHEMA).collect())
     assert rejects == [10_001, 10_041]
 
     totals = {r.download_id: (r.records, r.api_requests, r.api_failures) for r in
@@ -69,3 +73,44 @@ def test_ingest_and_counts_survive_restarts(spark, scratch_dir):
     assert {c: t[0] for c, t in totals.items()} == batch_counts
     failures = {r.download_id: r.n for r in metrics.client_failure_counts(rows).collect()}
     assert {c: t[2] for c, t in totals.items() if t[2]} == failures
+
+
+def _shuffled_arrivals(spark, folder):
+    """Four files made up for the test, read one a batch, with the newest arrivals in the oldest file."""
+    os.makedirs(folder)
+    batches = [_batch_rows(1 + 40 * n, 40, 3000 * n, resend=[1 + 40 * n, 5 + 40 * n]) for n in range(4)]
+    for n, rows in enumerate(reversed(batches)):
+        _write(spark, folder, f"batch-{n}", rows)
+    return spark.createDataFrame([r for b in batches for r in b], CRAWL_LINES_SCHEMA)
+
+
+def test_order_of_files_does_not_matter(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "unordered")
+    want = sorted(tuple(r) for r in ingest.log_ingest(_shuffled_arrivals(spark, source)).collect())
+    sink = os.path.join(scratch_dir, "unordered-log")
+    lines = stream_ingest.read_line_stream(spark, source + "/*", 1)
+    stream_ingest.start_record_ingest(lines, sink, sink + "-checkpoint").awaitTermination()
+    got = stream_ingest.read_sink(spark, sink, index_schema("line_id")).select(*RECORD_COLUMNS)
+    assert sorted(tuple(r) for r in got.collect()) == want and len(want) == 160
+
+
+def test_a_batch_that_fails_midway_is_done_again(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "failing")
+    rows = ingest.log_rows(_shuffled_arrivals(spark, source))
+    sink, seen = os.path.join(scratch_dir, "failing-log"), []
+
+    def count(stored, batch_id):
+        if batch_id == 2 and len(seen) == 2:
+            seen.append("failed")
+            raise RuntimeError("stopped between storing and counting")
+        seen.append(stored.count())
+
+    for _ in range(2):
+        lines = stream_ingest.records_with_arrival(stream_ingest.read_line_stream(spark, source + "/*", 1))
+        query = stream_ingest.store_once(lines, sink, sink + "-checkpoint", then=count)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            assert seen[-1] == "failed"
+    assert seen == [40, 40, "failed", 40, 40]
+    assert spark.read.parquet(sink).count() == ingest.unique_records(rows).count()
