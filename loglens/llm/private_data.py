@@ -114,15 +114,14 @@ def disclosing_terms(keyed: DataFrame, spans: DataFrame) -> DataFrame:
         .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity"), "term-pairs")
     words = keyed.select("doc_id", "text_key", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    uses = stored(words.join(pairs.select("term").distinct(), "term", "left_semi"), "term-uses")
-    counts = uses.groupBy("term").agg(F.count("*").alias("n_term"))
+    counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
     size = spans.agg(F.count("*").alias("n_documents"))
     known = F.log2(F.col("n_documents") / F.col("n_entity"))
     told = F.log2(F.least(F.lit(1.0), F.col("n_near") / F.col("n_term")) * F.col("n_documents") / F.col("n_entity"))
-    terms = (pairs.join(counts, "term").join(F.broadcast(size))  # one row
-             .groupBy("term").agg(F.max(F.try_divide(told, known)).alias("disclosure"))
-             .where(F.col("disclosure") >= GENERALISE_AT))
-    return uses.join(terms, "term")
+    terms = stored(pairs.join(counts, "term").join(F.broadcast(size))  # one row
+                   .groupBy("term").agg(F.max(F.try_divide(told, known)).alias("disclosure"))
+                   .where(F.col("disclosure") >= GENERALISE_AT), "terms")
+    return words.join(terms, "term")
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:

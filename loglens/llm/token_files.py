@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from loglens.llm.storage import stored
 
 BLOCK_IDS = 1 << 18  # a block ends with the document that reaches this
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 400_000  # of each of two generations
 _PIECE = 1 << 20
 _SPACE = re.compile(rb"[ \t\n\v\f\r]")
+_BEFORE_STOP = re.compile(rb"(?<=[a-z])(?=[.,])")
 
 _BLOCK = ("part int, first long, bits int, doc_ids array<long>, lengths array<long>, packed binary")
 
@@ -55,7 +57,9 @@ def unpack(packed: bytes, bits: int, start: int, n: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen.
 
-    Right for vocabularies whose tokens never cross white space.
+    Right for vocabularies whose tokens never cross white space. Where the
+    tokenizer ignores case, or never joins a letter with the stop after it, words
+    are remembered in lower case and without the stop.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -63,25 +67,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.ignores_case = all(self._ids([c.upper(), f"x{c.upper()}"]) == self._ids([c, f"x{c}"]) for c in letters)
+        self.parts_stops = all(self._ids([f"{c}.", f"{c},x", f"{c}.."]) == self._ids([f"{c} .", f"{c} ,x", f"{c} .."]) for c in letters)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Make sure that all ``words`` are known; words long unused are forgotten."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > _KNOWN_WORDS:
+            self.known, self.older, new = {}, self.known, list(words)
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        if new := [w for w in new if w not in self.known]:
+            self.known.update(zip(new, self._ids([w.decode() for w in new])))
 
     def encode(self, text: str) -> np.ndarray:
         data, out, at = text.encode(), [], 0
+        if not any(token in text for token in self.special):  # those are matched as they are written
+            data = data.lower() if self.ignores_case else data
+            data = _BEFORE_STOP.sub(b" ", data) if self.parts_stops else data
         while at < len(data):
             end = at + _PIECE
             gap = _SPACE.search(data, end) if end < len(data) else None
             end = gap.start() if gap else len(data)
             words = data[at:end].split()  # at ASCII white space, as these are bytes
-            new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > _KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            if new:
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self._learn(set(words))
             out.append(b"".join(map(self.known.__getitem__, words)))
             at = end
-        return np.frombuffer(b"".join(out), "<u4")
+        return np.frombuffer(b"".join(out), np.uint32)
 
 
 _encoders: dict[int, WordEncoder] = {}
