@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.functions.catalog_fields import catalog_fields, field_count
 from loglens.sources.files import CATALOG_FIELDS
@@ -80,9 +81,9 @@ def upsert_current(spark: SparkSession, path: str, catalog: DataFrame) -> DataFr
     Each upsert writes a new version from the latest one, so a failed run leaves
     the table as it was; running it again with the same export changes no row.
     """
-    schema = catalog_latest(catalog).schema
+    schema = T.StructType([*catalog_latest(catalog).schema.fields, T.StructField("version", T.IntegerType())])
     try:
-        versions = spark.read.schema(schema.add("version", "int")).parquet(path)
+        versions = spark.read.schema(schema).parquet(path)
         last = versions.agg(F.max("version")).first()[0]
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
