@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.storage import stored
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 # The rules in the order of their bits: what a failing document measures.
@@ -54,7 +56,8 @@ def quality_ledger(documents: DataFrame) -> DataFrame:
     Words are what ASCII white space separates; a null text has none.
     ``n_repeat_words`` counts the words inside 3-word windows that occur more
     than once in the text, and ``n_dup_lines`` the lines with a word that equal
-    an earlier one. Windows are compared by 64-bit hashes.
+    an earlier one. Windows are compared by 64-bit hashes. The ledger is stored,
+    so policies and filters on it never read a text again.
     """
     text = F.coalesce("text", F.lit(""))
     parts = documents.select(
@@ -78,7 +81,7 @@ def quality_ledger(documents: DataFrame) -> DataFrame:
         lambda seen: seen["n"])
     measured = paired.select("*", F.coalesce(covered, F.lit(0)).alias("n_repeat_words")).drop("pairs")
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
-    return measured.select("*", sum(bits[1:], bits[0]).alias("failed"))
+    return stored(measured.select("*", sum(bits[1:], bits[0]).alias("failed")), "quality-ledger")
 
 
 def apply_policy(ledger: DataFrame, policy: str) -> DataFrame:

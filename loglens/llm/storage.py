@@ -6,17 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglens.session import checkpoint_base
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path under the session's shared storage.
 
-    That is ``spark.checkpoint.dir`` (or the folder given to
-    ``SparkContext.setCheckpointDir``), else the SQL warehouse.
-    """
-    base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path under the session's shared storage."""
+    return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
