@@ -9,6 +9,8 @@ checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from loglens.operators import (
     index,
     ingest,
     metrics,
+    pseudonyms,
     records,
+    requests,
     summaries,
 )
 from loglens.plans import reports
@@ -262,6 +266,37 @@ def resent_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.resent_line_report(read_crawl_lines(spark, folder))
 
 
+# --- API requests ---------------------------------------------------------------------------
+
+def api_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed request table, stored for the reports that read it."""
+    return materialize(requests.api_request_log(_rows(spark, folder)), "requests")
+
+
+def api_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.api_health_report(requests.api_request_log(_rows(spark, folder)))
+
+
+def redundant_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.redundant_requests(api_request_log(spark, folder))
+
+
+def failed_request_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.failed_request_recovery(api_request_log(spark, folder))
+
+
+def recrawl_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories due for a crawl, by the current catalog and all requests in history and log."""
+    seen = requests.api_request_log(log_history_merge(spark, folder))
+    return requests.recrawl_list(catalog.catalog_latest(_catalog(spark, folder)), seen)
+
+
+def log_pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
+    """A shareable copy of the typed log, with a key that is new for each copy and not kept."""
+    log = ingest.log_ingest(read_crawl_lines(spark, folder))
+    return materialize(pseudonyms.log_pseudonymize(log, secrets.token_hex(32)), "shared-log")
+
+
 # --- catalog join -----------------------------------------------------------------------
 
 def log_catalog_join(spark: SparkSession, folder: str) -> DataFrame:
