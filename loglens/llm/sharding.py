@@ -124,10 +124,11 @@ def assign_shards(documents: DataFrame, dimensions: list[str], shards: int) -> D
         halves = [p.halves() for p in parts]
         firsts = dict(zip(map(id, parts), accumulate(map(len, halves), initial=0)))
         right = (value >= _each(parts, lambda p: p.cut)).cast("int")
-        rows = rows.withColumn("part", (_each(parts, lambda p: firsts[id(p)]) + right).cast("int"))
+        # Stored, as each level would else repeat the expressions of all levels above it, several times.
+        rows = stored(rows.withColumn("part", (_each(parts, lambda p: firsts[id(p)]) + right).cast("int")), "parts")
         parts = [half for both in halves for half in both]
     placed = rows.select("doc_id", "size", "text_crc32", _each(parts, lambda p: p.first).cast("int").alias("shard"))
-    return _with_slots(stored(placed, "shards"), shards)
+    return _with_slots(placed, shards)
 
 
 def _with_slots(placed: DataFrame, shards: int) -> DataFrame:
