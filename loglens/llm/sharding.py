@@ -70,7 +70,8 @@ def _coordinates(documents: DataFrame, dimensions: list[str]) -> DataFrame:
 
 def _each(parts: list[_Part], value: Callable[[_Part], int]) -> Column:
     """The value of the part that a row is in; there are no more parts than shards."""
-    return F.get(F.lit([int(value(p)) for p in parts]).cast("array<long>"), F.col("part"))
+    values = ", ".join(f"{int(value(p))}L" for p in parts)
+    return F.expr(f"get(array({values}), part)")
 
 
 def _measure(rows: DataFrame, parts: list[_Part], dimensions: int) -> None:
@@ -88,22 +89,21 @@ def _measure(rows: DataFrame, parts: list[_Part], dimensions: int) -> None:
 
 def _narrow(rows: DataFrame, parts: list[_Part], value: Column) -> None:
     """One pass of the median search, in all parts at once: go to the bin in which the goal lies."""
-    open_parts = F.get(F.lit([p.cut is None for p in parts]), F.col("part"))
+    open_parts = _each(parts, lambda p: p.cut is None) == 1
     place = value - _each(parts, lambda p: p.low)
     bins = (rows.where(open_parts & (place >= 0))
-            .select("part", "size", place.alias("place"), _each(parts, lambda p: p.width).alias("width"))
+            .select("part", "size", value.alias("value"), place.alias("place"), _each(parts, lambda p: p.width).alias("width"))
             .withColumn("bin", F.expr("place div width")).where(F.col("bin") < _BINS)
-            .groupBy("part", "bin").agg(F.sum("size").alias("size"), F.count("*").alias("n")))
+            .groupBy("part", "bin").agg(F.sum("size").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")))
     upto = _each(parts, lambda p: p.before) + F.sum("size").over(Window.partitionBy("part").orderBy("bin"))
     reached = bins.withColumn("upto", upto).where(F.col("upto") >= _each(parts, lambda p: p.goal))
-    for r in reached.groupBy("part").agg(F.min(F.struct("bin", "size", "n", "upto")).alias("b")).select("part", "b.*").collect():
+    for r in reached.groupBy("part").agg(F.min(F.struct("bin", "size", "low", "high", "upto")).alias("b")).select("part", "b.*").collect():
         p = parts[r.part]
-        p.low += r.bin * p.width
         p.before = r.upto - r["size"]
-        if r.n == 1 or p.width == 1 or r["size"] <= _NEAR * p.size / p.shards:
-            p.cut = p.low + (p.width if r.upto - p.goal < p.goal - p.before else 0)
-        else:
-            p.width = -(-p.width // _BINS)
+        if r.low == r.high or r["size"] <= _NEAR * p.size / p.shards:
+            p.cut = r.high + 1 if r.upto - p.goal < p.goal - p.before else r.low
+        else:  # the next pass spreads its bins over the values that the bin really holds
+            p.low, p.width = r.low, -(-(r.high + 1 - r.low) // _BINS)
 
 
 def assign_shards(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
