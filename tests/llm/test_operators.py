@@ -199,3 +199,26 @@ def test_licenses(spark, empty):
     assert 0.75 <= found[3, "Apache-2.0/header"].containment < 1
     assert {d for d, _ in found} == {1, 3}
     assert license_scan.scan_licenses(empty, license_scan.NOTICES).count() == 0
+
+
+def test_similar_licenses_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    conditions = "in the documentation and/or other materials provided with the distribution. "
+    texts = {
+        "GPL-2.0": header.format("General", 2), "GPL-3.0": header.format("General", 3), "AGPL-3.0": header.format("Affero General", 3),
+        "LGPL-2.1": header.format("Lesser General", "2.1"), "LGPL-3.0": header.format("Lesser General", 3), "": header.format("General", 9),
+        "GPL-2.0 GPL-3.0": header.format("General", 2) + " " + header.format("General", 3).replace("either", "any"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "ISC": "Licensed under the ISC license", "EPL-2.0": "Available under the Eclipse Public License 2.0", "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "CC0-1.0": "CC0 1.0 Universal", "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "LicenseRef-All-Rights-Reserved": "(c) Somebody. All rights reserved.", "MIT": "SPDX-License-Identifier: MIT",
+        "BSD-2-Clause": conditions + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+        "BSD-3-Clause": conditions + "3. Neither the name of the copyright holder nor the names of its contributors may be used",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {k: set() for k in range(len(texts))}
+    for r in license_scan.scan_licenses(rows, license_scan.NOTICES).collect():
+        found[r.doc_id].add(r.license.partition("/")[0])
+    assert [" ".join(sorted(v)) for v in found.values()] == list(texts)
