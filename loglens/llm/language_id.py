@@ -4,6 +4,10 @@ Training counts letter pairs and triples for each language in a fixed number of
 hash buckets. The model, a matrix of log probabilities of one row a bucket and
 one column a language, is broadcast; its size depends on the languages alone.
 A batch of texts is scored with numpy by summing the rows of all its n-grams.
+
+The probability of the likeliest language nears 1 for any longer text, also in a
+language that the model does not know. How well a text fits is told by its mean
+log-likelihood for an n-gram, which does not grow with length.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from loglens.llm.words import mix
 BUCKETS = 1 << 16
 TRAINING_ROWS = 5_000  # expected labelled rows a language, picked by hash; all if there are fewer
 UNDETERMINED = "und"
+LEAST_SPREAD = 1.0  # of the mean log-likelihood, for languages with few or very similar texts
 _PIECE = 1 << 18  # characters scored at once
 
 
@@ -92,15 +97,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "bucket", "n"])
 
 
+def _sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """``text, lang`` of about ``rows`` labelled rows a language, picked by a hash of the text."""
+    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("rows")), "language-sizes")
+    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    return labelled.join(sizes, "lang").where(share * F.col("rows") < rows).select("text", "lang")
+
+
 def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit a model to the columns ``text`` and ``lang``; rows without either are left out.
 
     About ``training_rows`` rows a language are used, picked by a hash of the text.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("rows")), "language-sizes")
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    counts = (labelled.join(sizes, "lang").where(share * F.col("rows") < training_rows).select("text", "lang")
+    counts = (_sample(labelled, training_rows)
               .mapInArrow(_count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counts.column("lang").to_pylist()))
@@ -112,9 +122,10 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score``: the likeliest language and its probability for every row.
+    """``doc_id, lang_pred, score, fit``: the likeliest language and its probability for every row.
 
-    A null text or one without letters is ``und`` with score 0, and so is every
+    ``fit`` is the mean log-likelihood of the text's n-grams in that language. A
+    null text or one without letters is ``und`` with score and fit 0, and so is every
     text when the model knows no language. Equally likely languages go to the
     first by name.
     """
@@ -133,19 +144,41 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 np.add.at(grams, rows, np.bincount(owner, minlength=len(parts)))
             known = (grams > 0) & (len(languages) > 0)
             names, best = np.full(batch.num_rows, UNDETERMINED, dtype=object), np.zeros(batch.num_rows)
+            fit = np.zeros(batch.num_rows)
             if known.any():
                 likely = total[known] - total[known].max(axis=1, keepdims=True)
                 names[known] = np.array(languages, dtype=object)[likely.argmax(axis=1)]
                 best[known] = 1 / np.exp(likely).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(best)],
-                                             names=["doc_id", "lang_pred", "score"])
+                fit[known] = total[known].max(axis=1) / grams[known]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(best), pa.array(fit)],
+                names=["doc_id", "lang_pred", "score", "fit"])
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {doc_id}, lang_pred string, score double")
+    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {doc_id}, lang_pred string, score double, fit double")
+
 
+def least_fits(held_out: DataFrame, model: LanguageModel, rows: int = TRAINING_ROWS) -> dict[str, float]:
+    """For each language the fit below which a text is not in it, from labelled rows that the model was not trained on.
+
+    That is twice as far below the language's median as all but one in a thousand
+    texts lie in the most varied language, and ``2 * LEAST_SPREAD`` at least.
+    """
+    labelled = _sample(held_out, rows).select(F.col("lang").alias("doc_id"), "text")
+    fits = (identify(labelled, model).where(F.col("doc_id") == F.col("lang_pred"))
+            .groupBy("lang_pred").agg(F.percentile("fit", [0.001, 0.5]).alias("at")).collect())  # one row a language
+    spread = max([LEAST_SPREAD, *[r["at"][1] - r["at"][0] for r in fits]])
+    return {r.lang_pred: r["at"][1] - 2 * spread for r in fits}
 
-def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised with ``least_score`` or more, all columns as they were."""
-    rejected = stored(identify(documents, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score))
-                      .select("doc_id").distinct(), "unidentified")
+
+def keep_identified(documents: DataFrame, model: LanguageModel, least_fit: dict[str, float], least_score: float = 0.5) -> DataFrame:
+    """The documents whose language is recognised, all columns as they were.
+
+    Those are texts with a score of ``least_score`` or more that fit the language
+    as well as ``least_fit`` asks; a language that it does not list takes any fit.
+    """
+    unfit = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)
+    for language, least in least_fit.items():
+        unfit |= (F.col("lang_pred") == language) & (F.col("fit") < least)
+    rejected = stored(identify(documents, model).where(unfit).select("doc_id").distinct(), "unidentified")
     return documents.join(rejected.hint("shuffle_hash"), "doc_id", "left_anti")

@@ -103,6 +103,11 @@ def language_model(table: DataFrame) -> language_id.LanguageModel:
     return language_id.train(table.where(~_held_out()))
 
 
+def language_fits(table: DataFrame, model: language_id.LanguageModel) -> dict[str, float]:
+    """How well a text must fit each language, by the documents that ``language_model`` leaves out."""
+    return language_id.least_fits(table.where(_held_out()), model)
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The language predicted for each document by a model trained on three quarters of the labelled ones."""
     table = documents(spark, folder)

@@ -139,6 +139,22 @@ def test_language(spark, documents, empty):
     assert {v[0] for v in by_id(language_id.identify(documents, untrained), "lang_pred").values()} == {"und"}
 
 
+def test_texts_in_unknown_languages_are_dropped(spark):
+    rng = random.Random(3)
+    words = {"en": "the cat and dog with that house is in our garden where they sleep all day".split(),
+             "de": "der hund und die katze mit dem haus sind in unserem garten wo sie den ganzen tag schlafen".split()}
+    rows = [(k, " ".join(rng.choices(words[lang], k=rng.randint(5, 60))), lang) for k, lang in enumerate(["en", "de"] * 100)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(labelled.where("doc_id < 120"))
+    least = language_id.least_fits(labelled.where("doc_id >= 120"), model)
+    foreign = [(1000, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", "en"),
+               (1001, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", "en"),
+               (1002, "Все люди рождаются свободными и равными в своем достоинстве и правах", "en"),
+               (1003, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)), "de")]  # made-up gibberish
+    kept = language_id.keep_identified(labelled.union(spark.createDataFrame(foreign, labelled.schema)), model, least)
+    assert set(by_id(kept)) == set(range(200))
+
+
 def test_packing():
     ids = np.random.default_rng(1).integers(0, 5000, 1000).astype(np.uint32)
     for bits in (13, 16, 17, 32):
