@@ -31,6 +31,9 @@ BLOCK_IDS = 1 << 18  # a block ends with the document that reaches this
 _KNOWN_WORDS = 400_000  # of each of two generations
 _PIECE = 1 << 20
 _SPACE = re.compile(rb"[ \t\n\v\f\r]")
+# Some capitals join with the mark after them in lower case only. Marks that join start with these bytes.
+_MARKED = re.compile(rb"[A-Z][\xcc-\xff]")
+_UNMARKED = re.compile(rb"[A-Z]+(?![\xcc-\xff])")
 _BEFORE_STOP = re.compile(rb"(?<=[a-z])(?=[.,])")
 
 _BLOCK = ("part int, first long, bits int, doc_ids array<long>, lengths array<long>, packed binary")
@@ -59,7 +62,8 @@ class WordEncoder:
 
     Right for vocabularies whose tokens never cross white space. Where the
     tokenizer ignores case, or never joins a letter with the stop after it, words
-    are remembered in lower case and without the stop.
+    are remembered in lower case and without the stop. A capital with a combining
+    mark stays as written, as the tokenizer may compose the two before it changes case.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -90,7 +94,9 @@ class WordEncoder:
     def encode(self, text: str) -> np.ndarray:
         data, out, at = text.encode(), [], 0
         if not any(token in text for token in self.special):  # those are matched as they are written
-            data = data.lower() if self.ignores_case else data
+            if self.ignores_case:
+                marked = len(data) > len(text) and _MARKED.search(data)
+                data = _UNMARKED.sub(lambda m: m[0].lower(), data) if marked else data.lower()
             data = _BEFORE_STOP.sub(b" ", data) if self.parts_stops else data
         while at < len(data):
             end = at + _PIECE

@@ -33,7 +33,8 @@ def _texts() -> list[str | None]:
     texts += [f"{notice}\n{' '.join(rng.choices(vocabulary, k=9))}\n{notice.upper()}" for _ in range(6)]
     # Invented personal data, and matches that must fail.
     texts += ["Mail ann@example.org, a@b.c%d@e.f or call +49 (30) 1234567-8. é 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112",
-              None, "", " \n\t\n", "one", "one two three", "x" * 5000, "a b " * 3000, "1 " * 400, "Été là-bas, ÇA va? 東京"]
+              None, "", " \n\t\n", "one", "one two three", "x" * 5000, "a b " * 3000, "1 " * 400, "Été là-bas, ÇA va? 東京",
+              "H\u0331efa AH\u0331. T\u0308an J\u030can, W\u030aX THE \u00c9T\u0323\u0308E I\u0307I"]
     return texts
 
 
