@@ -1,12 +1,12 @@
 """Personal data in documents, and words that give it away.
 
 Mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern. Other words can still point to their owner: a name that stands beside
-one address wherever it occurs identifies it. So the words just before each entity are
-counted over the whole corpus. With N documents, of which n(e) hold entity e and
-n(t) the word t, the word discloses
+pattern. Other words can still point to their owner: a name that stands in the
+same documents as one address identifies it. So the words of all documents with an
+entity are counted over the whole corpus. With N documents, of which n(e) hold
+entity e, n(t) the word t and n(e, t) both, the word discloses
 
-    log2(P(e | t) / P(e)) / log2(1 / P(e)),   P(e | t) = n(t near e) / n(t), P(e) = n(e) / N
+    log2(P(e | t) / P(e)) / log2(1 / P(e)),   P(e | t) = n(e, t) / n(t), P(e) = n(e) / N
 
 of the information content of e: 1 if the word tells the entity for certain, 0 or
 less if it tells nothing. Above one threshold a word is removed, above a lower
@@ -31,23 +31,25 @@ KINDS = [*PATTERNS, "term"]
 REMOVE_AT = 0.9
 GENERALISE_AT = 0.7
 MIN_CONTEXTS = 3  # different surroundings; copies of one text count once
-NEAR = 60  # characters before an entity
-_WORD = r"\p{L}{4,}+"
+NEAR = 60  # characters on each side of an entity that are its surroundings
+_WORD = r"\p{L}++"
 
 
 def _found(text: Column, pattern: Column) -> Column:
-    """All matches in order: ``start, end`` (code points), ``value`` and the text ``before``."""
+    """All matches in order: ``start, end`` (code points), ``value`` and the text ``before`` and ``after``."""
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: F.struct(
-        gap.alias("before"), value.alias("value")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    followed = F.zip_with(values, F.slice(gaps, F.lit(2), F.size(values)), lambda value, gap: F.struct(
+        value.alias("value"), F.left(gap, F.lit(NEAR)).alias("after")))
+    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), followed, lambda gap, value: F.struct(
+        gap.alias("before"), value["value"].alias("value"), value["after"].alias("after")))
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
 
     def step(seen: Column, pair: Column) -> Column:
         start = seen["end"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.right(pair["before"], F.lit(NEAR)).alias("before"))
+                        F.right(pair["before"], F.lit(NEAR)).alias("before"), pair["after"].alias("after"))
         return F.struct(end.alias("end"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), step, lambda seen: seen["spans"])
@@ -79,13 +81,13 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _entities(text: Column) -> Column:
     """All valid matches of all kinds as one array, by start and then kind."""
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>")
     parts = []
     for k, (kind, pattern) in enumerate(PATTERNS.items()):
         valid = F.filter(_found(text, F.lit(pattern)), lambda s: _valid(kind, s["value"]))
         spans = F.transform(valid, lambda s: F.struct(
             s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-            s["before"].alias("before")))
+            s["before"].alias("before"), s["after"].alias("after")))
         may_hold = text.contains("@") if kind == "email" else text.rlike("[0-9] ?-?[0-9(.]")
         parts.append(F.when(may_hold, spans).otherwise(none))
     return F.sort_array(F.concat(*parts))
@@ -102,24 +104,41 @@ def _same_row(a: str, b: str) -> Column:
 
 def disclosing_terms(keyed: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id, text_key, term, disclosure``: each document's words that give an entity away."""
+    def distinct_words(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+    def counted(pairs: DataFrame, n: Column) -> DataFrame:
+        return (pairs.groupBy("entity", "term", "context").agg(n.alias("n"))
+                .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("n_both"))
+                .where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "term", "n_both"))
+
+    around = F.concat_ws(" ", "s.before", "s.after")
     near = (spans.select("doc_id", "text_key", F.explode("spans").alias("s"))
             .select("doc_id", "text_key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"),
-                    F.xxhash64("s.before").alias("context"),
-                    F.array_distinct(F.regexp_extract_all(F.lower("s.before"), F.lit(_WORD), F.lit(0))).alias("terms")))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_key").alias("n_entity"))
-    pairs = stored(
-        near.select("doc_id", "text_key", "entity", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "term", "context").agg(F.count_distinct("doc_id", "text_key").alias("n"))
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("n_near"))
-        .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity"), "term-pairs")
-    words = keyed.select("doc_id", "text_key", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
+                    F.xxhash64("s.before", "s.after").alias("context"), distinct_words(around).alias("terms")))
+    entities = stored(near.groupBy("entity").agg(
+        F.count_distinct("doc_id", "text_key").alias("n_entity"), F.count_distinct("context").alias("contexts")), "entities")
+    # Only an entity with enough surroundings can be given away, so the words of other documents need no pairs.
+    holders = stored(near.join(entities.where(F.col("contexts") >= MIN_CONTEXTS), "entity", "left_semi")
+                     .groupBy("doc_id", "text_key", "entity").agg(F.min("context").alias("context"))
+                     .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("entity", "context")).alias("held")), "holders")
+    together = (keyed.alias("d").join(holders.alias("h").hint("shuffle_hash"), _same_row("d", "h"))
+                .select("h.held", F.explode(distinct_words(F.col("d.text"))).alias("term"))
+                .select("term", F.explode("held").alias("e")).select("term", "e.entity", "e.context"))
+    beside = near.select("doc_id", "text_key", "entity", "context", F.explode("terms").alias("term"))
+    pairs = (counted(together, F.count("*")).unionByName(counted(beside, F.count_distinct("doc_id", "text_key")))
+             .join(entities, "entity"))
+    pairs = stored(pairs.groupBy("term").agg(F.collect_set(F.struct("n_both", "n_entity")).alias("pairs")), "term-pairs")
+    words = keyed.select("doc_id", "text_key", F.explode(distinct_words(F.col("text"))).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
     size = spans.agg(F.count("*").alias("n_documents"))
-    known = F.log2(F.col("n_documents") / F.col("n_entity"))
-    told = F.log2(F.least(F.lit(1.0), F.col("n_near") / F.col("n_term")) * F.col("n_documents") / F.col("n_entity"))
+
+    def disclosure(pair: Column) -> Column:
+        rarity = F.col("n_documents") / pair["n_entity"]
+        return F.try_divide(F.log2(F.least(F.lit(1.0), pair["n_both"] / F.col("n_term")) * rarity), F.log2(rarity))
+
     terms = stored(pairs.join(counts, "term").join(F.broadcast(size))  # one row
-                   .groupBy("term").agg(F.max(F.try_divide(told, known)).alias("disclosure"))
+                   .select("term", F.array_max(F.transform("pairs", disclosure)).alias("disclosure"))
                    .where(F.col("disclosure") >= GENERALISE_AT), "terms")
     return words.join(terms, "term")
 

@@ -75,6 +75,15 @@ def test_a_word_that_stands_only_beside_one_address_is_removed(spark):
     assert clean[0][0].endswith("[term] [email]") and clean[11] == ("note from somebody 1",)
 
 
+def test_a_name_is_removed_wherever_it_stands_in_the_documents_of_an_address(spark):
+    # Invented people; every text differs.
+    rows = [(k, f"{'abcdefgh'[k] * 5} ann@example.org, Quillon wrote") for k in range(6)] + [
+        (10 + k, f"Kim wrote {'and so on ' * 20} {'abcdefgh'[k] * 3} kk@example.org") for k in range(6)] + [
+        (20 + k, f"somebody wrote and so on {k}") for k in range(60)] + [(90, "Ask Quillon or Kim")]
+    clean = by_id(private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert clean[90] == ("Ask [term] or [term]",) and clean[20] == ("somebody wrote and so on 0",)
+
+
 def test_common_lines(spark, documents, empty, texts):
     kept = line_dedup.drop_common_lines(documents, line_dedup.LineRuns(spark), 3)
     assert by_id(kept, "n_lines", "n_dropped", "text") == dict(zip(texts, brute.drop_lines(list(texts.values()), 3)))
