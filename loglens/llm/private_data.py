@@ -88,7 +88,8 @@ def _entities(text: Column) -> Column:
         spans = F.transform(valid, lambda s: F.struct(
             s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
             s["before"].alias("before"), s["after"].alias("after")))
-        may_hold = text.contains("@") if kind == "email" else text.rlike("[0-9] ?-?[0-9(.]")
+        # Every match of the pattern passes this cheaper test.
+        may_hold = text.contains("@") if kind == "email" else text.rlike(r"\+[0-9]" if kind == "phone" else "[0-9] ?-?[0-9.]")
         parts.append(F.when(may_hold, spans).otherwise(none))
     return F.sort_array(F.concat(*parts))
 

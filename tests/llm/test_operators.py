@@ -66,6 +66,12 @@ def test_private_data(documents, empty, texts):
     assert private_data.find_private_data(empty).count() == 0
 
 
+def test_a_phone_number_of_single_digits_is_found(spark):
+    text = "call +4  9  3  0  1  2  3  4  5  6 now"  # a made-up number
+    found = private_data.find_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert [(s.start, s.kind, s.end) for s in by_id(found, "spans")[1][0]] == brute.private_spans(text) != []
+
+
 def test_a_word_that_stands_only_beside_one_address_is_removed(spark):
     # An invented person; every text differs.
     rows = [(k, f"note {'abcdefgh'[k] * 5} from Quillon ann@example.org") for k in range(6)] + [
