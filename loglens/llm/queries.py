@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import (decontamination, language_id, license_scan, line_dedup, mixing, near_duplicates, private_data,
-                         quality_rules, sharding, token_files)
+from loglens.llm import (byte_bpe, collocations, decontamination, language_id, lexical_search, license_scan, line_dedup, mixing,
+                         near_duplicates, private_data, quality_rules, sharding, token_files)
 from loglens.llm.storage import shared_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
+SEARCH_RESULTS = 20
+COLLOCATIONS = 2000
 COMMON_LINE_DOCUMENTS = 10
 SHARDS = 40
 SOURCE_POWER = 0.5
@@ -119,3 +122,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     hits = decontamination.benchmark_hits(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level token ids, and a digest of the bytes they decode to."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    encoded = byte_bpe.encode_documents(documents(spark, folder), rank_file)
+    return byte_bpe.decode_documents(encoded, rank_file).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are lexically closest to each benchmark item."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), SEARCH_RESULTS)
+
+
+def phrase_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The most closely bound phrases of 2 to 4 words of each language."""
+    return collocations.collocations(documents(spark, folder), COLLOCATIONS)

@@ -24,7 +24,7 @@ ALPHANUMERIC[ord("a"):ord("z") + 1] = True
 ALPHANUMERIC[ord("A"):ord("Z") + 1] = True
 ALPHANUMERIC[0x80:] = True
 
-_BASE = 0x9E3779B97F4A7C15 | 1
+BASE = 0x9E3779B97F4A7C15 | 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
     return values
 
@@ -54,7 +54,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +66,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]] if len(offsets) else data[:0], offsets - offsets[0]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, word: np.ndarray):
-    """Cut points at text starts, or inside a long text at a byte that is not in a word."""
+def pieces(data: np.ndarray, offsets: np.ndarray, word: np.ndarray):
+    """Bounds of parts of about ``PIECE_BYTES``, cut at text starts, or inside a long text at a byte that ``word`` leaves out."""
     start = 0
     while start < len(data):
         end = min(start + PIECE_BYTES, len(data))
@@ -87,14 +87,13 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, word: np.ndarray):
         start = end
 
 
-def word_hashes(column: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (one more at the end).
+def located_words(data: np.ndarray, offsets: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in ``text_bytes``, in order, and where each word starts there.
 
     ``word`` tells for each of the 256 byte values whether it belongs to a word.
     """
-    data, offsets = text_bytes(column)
     hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for a, b in _pieces(data, offsets, word):
+    for a, b in pieces(data, offsets, word):
         part = data[a:b]
         inside = word[part]
         breaks = np.zeros(b - a + 1, dtype=bool)
@@ -106,10 +105,17 @@ def word_hashes(column: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndar
         last[:-1] &= ~inside[1:] | breaks[1:-1]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(b - a + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * _power_table(_BASE, b - a), out=sums[1:])
+        np.cumsum(_BYTE_VALUES[part] * _power_table(BASE, b - a), out=sums[1:])
         hashes.append(mix((sums[e] - sums[s]) * _power_table(_INVERSE, b - a)[s]))
         starts.append(s + a)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
+def word_hashes(column: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word (one more at the end)."""
+    data, offsets = text_bytes(column)
+    hashes, starts = located_words(data, offsets, word)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def window_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +124,7 @@ def window_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.nd
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     total = np.zeros(len(hashes) - n + 1, dtype=np.uint64)
     for k in range(n):
-        total = total * np.uint64(_BASE) + hashes[k:k + len(total)]
+        total = total * np.uint64(BASE) + hashes[k:k + len(total)]
     counts = np.diff(firsts)
     room = np.repeat(firsts[1:], counts)[:len(total)] - np.arange(len(total)) >= n
     at = np.flatnonzero(room)
@@ -142,7 +148,7 @@ def shingle_sets(column: pa.Array, word: np.ndarray, n: int = 5) -> tuple[np.nda
             these = np.flatnonzero(counts == size)
             total = np.zeros(len(these), dtype=np.uint64)
             for k in range(size):
-                total = total * np.uint64(_BASE) + hashes[firsts[these] + k]
+                total = total * np.uint64(BASE) + hashes[firsts[these] + k]
             parts.append(mix(total + np.uint64(size)))
             owners.append(these)
         owner = np.concatenate(owners)

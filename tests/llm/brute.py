@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from itertools import combinations
 
@@ -88,3 +89,49 @@ def benchmark_hits(text: str | None, items: dict[int, str | None]) -> tuple[int,
                 hit |= set(range(i, i + n))
                 found.add(str(item))
     return len(own), len(hit), sorted(found)
+
+
+def collocations(rows: list[tuple[str | None, str | None]], limit: int, at_least: int) -> list[tuple]:
+    """``rows`` are (text, lang); returns lang, rank, phrase, a, l, r, n, score."""
+    counts: dict[str, dict[tuple[str, ...], int]] = {}
+    for text, lang in rows:
+        own = counts.setdefault(lang or "und", {})
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text or "")):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            for n in range(1, 5):
+                for i in range(len(found) - n + 1):
+                    own[tuple(found[i:i + n])] = own.get(tuple(found[i:i + n]), 0) + 1
+    out = []
+    for lang, own in counts.items():
+        phrases, kept = {p: a for p, a in own.items() if len(p) > 1 and a >= at_least}, []
+        covered = {q for p, a in phrases.items() for n in range(2, len(p)) for i in range(len(p) - n + 1)
+                   if 100 * a >= 80 * own[q := p[i:i + n]]}
+        for p, a in phrases.items():
+            if p not in covered:
+                score, _, left, right = min((2_000_000 * a // (own[p[:k]] + own[p[k:]]), k, own[p[:k]], own[p[k:]]) for k in range(1, len(p)))
+                kept.append((-score, -a, " ".join(p).encode(), left, right))
+        total = sum(a for p, a in own.items() if len(p) == 1)
+        out += [(lang, k + 1, p.decode(), -a, left, right, total, -score) for k, (score, a, p, left, right) in enumerate(sorted(kept)[:limit])]
+    return sorted(out)
+
+
+def search(texts: dict[int, str | None], items: dict[int, str | None], k: int) -> list[tuple[int, int, int, int]]:
+    """item_id, rank, doc_id, score."""
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text or ""))
+
+    held = {d: terms(t) for d, t in texts.items()}
+    documents, total = sum(bool(t) for t in held.values()), sum(map(len, held.values()))
+    out = []
+    for item, text in items.items():
+        scores = []
+        for d, own in held.items():
+            score = 0
+            for term in terms(text):
+                if tf := own.count(term):
+                    weight = math.floor(1000 * math.log((2 * documents + 2) / (2 * sum(term in o for o in held.values()) + 1)))
+                    score += weight * (10 ** 9 * tf // (1000 * tf + 12 * (75 + 25 * len(own) * documents // total)))
+            if score:
+                scores.append((-score, d))
+        out += [(item, rank + 1, d, -score) for rank, (score, d) in enumerate(sorted(scores)[:k])]
+    return sorted(out)
