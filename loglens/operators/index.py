@@ -11,10 +11,16 @@ lookup reads only the files of its key:
 
 Records are brought together by folder before writing, in partitions of bounded
 size, so the hottest key is written by many tasks.
+
+Every build writes to a folder of its own, and a row of settings, written last,
+names that folder. So a build that was stopped midway is never read and blocks no
+later one, and builds at the same time do not disturb each other.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -53,29 +59,30 @@ def index_schema(field: str = "download_id", layout: str = "value") -> T.StructT
 
 def write_index(records: DataFrame, path: str, field: str = "download_id",
                 layout: str = "value", buckets: int = 256, max_records_per_file: int = 5_000_000) -> None:
-    """Write the index of ``records`` (one row per record) under ``path``.
+    """Write the index of ``records`` (one row per record) under ``path``, in the place of an earlier one.
 
-    Spark sizes the partitions at run time and splits those of a busy key. How
-    the index is laid out is stored beside it, last, so a half-written index is
-    never read.
+    Spark sizes the partitions at run time and splits those of a busy key.
     """
     if layout not in ("value", "bucket"):
         raise ValueError(f"unknown index layout {layout!r}")
     rows = records.select(field, *[c for c in RECORD_COLUMNS if c != field])
-    folder = field
+    build, folder = f"records-{uuid.uuid4().hex}", field
     if layout == "bucket":
         folder = BUCKET_COL
         rows = rows.withColumn(BUCKET_COL, _bucket_of(F.col(field), buckets))
     (rows.hint("rebalance", folder).sortWithinPartitions(*dict.fromkeys([folder, field, "line_id"]))
      .write.option("maxRecordsPerFile", max_records_per_file).partitionBy(folder)
-     .mode("errorifexists").parquet(f"{path}/records"))
+     .parquet(f"{path}/{build}"))
     settings = records.sparkSession.range(1).select(
-        F.lit(field).alias("field"), F.lit(layout).alias("layout"), F.lit(buckets).alias("buckets"))
-    settings.write.mode("errorifexists").parquet(f"{path}/settings")
+        F.lit(field).alias("field"), F.lit(layout).alias("layout"), F.lit(buckets).alias("buckets"), F.lit(build).alias("build"),
+        F.current_timestamp().alias("built_at"))
+    settings.write.mode("append").parquet(f"{path}/settings")
 
 
 def _settings(spark: SparkSession, path: str) -> Row:
-    return spark.read.schema("field string, layout string, buckets int").parquet(f"{path}/settings").first()
+    """The settings of the last complete build."""
+    schema = "field string, layout string, buckets int, build string, built_at timestamp"
+    return spark.read.schema(schema).parquet(f"{path}/settings").orderBy(F.desc("built_at"), "build").first()
 
 
 def index_exists(spark: SparkSession, path: str) -> bool:
@@ -89,8 +96,11 @@ def index_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    found = _settings(spark, path)
-    return spark.read.schema(index_schema(found.field, found.layout)).parquet(f"{path}/records")
+    return _records(spark, path, _settings(spark, path))
+
+
+def _records(spark: SparkSession, path: str, settings: Row) -> DataFrame:
+    return spark.read.schema(index_schema(settings.field, settings.layout)).parquet(f"{path}/{settings.build}")
 
 
 def index_lookup(spark: SparkSession, path: str, value) -> DataFrame:
@@ -104,7 +114,7 @@ def index_lookup(spark: SparkSession, path: str, value) -> DataFrame:
     hit = F.col(found.field) == key
     if found.layout == "bucket":
         hit = (F.col(BUCKET_COL) == _bucket_of(key, found.buckets)) & hit
-    return read_index(spark, path).where(hit).select(found.field, *[c for c in RECORD_COLUMNS if c != found.field])
+    return _records(spark, path, found).where(hit).select(found.field, *[c for c in RECORD_COLUMNS if c != found.field])
 
 
 def index_key_counts(spark: SparkSession, path: str) -> DataFrame:

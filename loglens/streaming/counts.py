@@ -1,7 +1,7 @@
 """Running counters over the log stream, exact across restarts.
 
 Each micro-batch first stores its new lines (see :mod:`loglens.streaming.ingest`),
-then counts them into a folder of its own, ``batch_id=<n>``. A batch that runs
+then counts them into a folder ``batch_id=<n>``. A batch that runs
 again after a failure replaces both. The totals are the sum of all folders; late
 lines add to their hour whenever they arrive, as no window is ever closed.
 """

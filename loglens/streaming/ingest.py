@@ -6,14 +6,17 @@ earlier batch stored are left out. Only ids that arrived in the neighbouring
 hours are compared, as the sink is stored by hour of arrival. Nothing depends on
 the order in which files are read, and no line is too late.
 
-A batch has a folder of its own, which it replaces when it runs again after a
-failure, so a stopped stream resumes without loss or copies.
+In each hour a batch has a folder of its own, which it replaces when it runs again
+after a failure, so a stopped stream resumes without loss or copies. As the hour
+comes first in the path, a batch opens the folders of few hours, however long the
+stream has been running.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +26,7 @@ from loglens.operators.ingest import log_rows, not_record
 from loglens.sources.tables import CRAWL_LINES_SCHEMA
 
 COPY_HOURS = 2
-_STORED_BY = [T.StructField("batch_id", T.LongType()), T.StructField("arrival_hour", T.LongType())]
+_STORED_BY = [T.StructField("arrival_hour", T.LongType()), T.StructField("batch_id", T.LongType())]
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -46,20 +49,17 @@ def records_with_arrival(lines: DataFrame) -> DataFrame:
     return log_rows(lines, carry=("received_at",))
 
 
-def _new_lines(batch: DataFrame, batch_id: int, sink_path: str, copy_hours: int) -> DataFrame:
-    """One row of each line that no earlier batch holds, with its ``arrival_hour``."""
-    hour = F.floor(F.unix_timestamp("received_at") / 3600).cast("long")
-    rows = batch.withColumn("arrival_hour", hour)
-    hours = rows.agg(F.min("arrival_hour").alias("first"), F.max("arrival_hour").alias("last")).first()
-    first = rows.groupBy("line_id").agg(F.min("arrival_hour").alias("arrival_hour"))
-    rows = rows.drop("received_at").join(first, ["line_id", "arrival_hour"], "left_semi").distinct()
-    if batch_id == 0 or hours["first"] is None:
-        return rows
+def _stored_ids(spark: SparkSession, sink_path: str, hours: set[int], batch_id: int) -> DataFrame:
+    """The ids of lines that earlier batches stored under these hours of arrival."""
+    folders = f"{sink_path}/arrival_hour={{{','.join(map(str, sorted(hours)))}}}"
     schema = T.StructType([T.StructField("line_id", T.LongType()), *_STORED_BY])
-    stored = batch.sparkSession.read.schema(schema).parquet(sink_path).where(
-        (F.col("batch_id") < batch_id)
-        & F.col("arrival_hour").between(hours["first"] - copy_hours, hours["last"] + copy_hours))
-    return rows.join(stored.select("line_id"), "line_id", "left_anti")
+    try:
+        stored = spark.read.schema(schema).option("basePath", sink_path).parquet(folders)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "line_id long")
+    return stored.where(F.col("batch_id") < batch_id).select("line_id")
 
 
 def store_once(rows: DataFrame, sink_path: str, checkpoint_path: str, copy_hours: int = COPY_HOURS,
@@ -70,14 +70,21 @@ def store_once(rows: DataFrame, sink_path: str, checkpoint_path: str, copy_hours
     stored. ``then`` gets the rows that a batch has stored and its number, and
     must replace what it wrote for that number before.
     """
-    schema = T.StructType([f for f in rows.schema.fields if f.name != "received_at"])
+    hour = F.coalesce(F.floor(F.unix_timestamp("received_at") / 3600).cast("long"), F.lit(0))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{sink_path}/batch_id={batch_id}"
-        (_new_lines(batch, batch_id, sink_path, copy_hours)
-         .write.partitionBy("arrival_hour").mode("overwrite").parquet(folder))
+        columns = [c for c in batch.columns if c != "received_at"]
+        # Read and parsed once; an executor lost later costs only its part.
+        lines = batch.groupBy(*columns).agg(F.min(hour).alias("arrival_hour")).persist()
+        new = lines
+        if batch_id:
+            arrived = {r.arrival_hour + k for r in lines.select("arrival_hour").distinct().collect() for k in range(-copy_hours, copy_hours + 1)}
+            new = lines.join(_stored_ids(batch.sparkSession, sink_path, arrived, batch_id), "line_id", "left_anti")
+        (new.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("arrival_hour", "batch_id")
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink_path))
         if then:
-            then(batch.sparkSession.read.schema(schema).parquet(folder), batch_id)
+            then(new.select(*columns), batch_id)
+        lines.unpersist()
 
     return (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True).start())

@@ -10,11 +10,13 @@ import io
 import os
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loglens.operators import approx, catalog, catalog_join, history, index, ingest, metrics
 from loglens.operators.ranking import add_rank
+from loglens.plans import jobs
 from loglens.sources.tables import LOG_HISTORY_SCHEMA
 from tests.helpers import crawl_lines, csv_lines, log_line
 
@@ -88,6 +90,48 @@ def test_index_lookup_reads_one_client(spark, scratch_dir):
     assert index.read_index(spark, path).count() == recs.count()
 
 
+def test_a_build_stopped_midway_does_not_block_the_index(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "stopped-build")
+    lines = _fleet(spark, n=500)
+    lines.write.parquet(f"{folder}/crawl_lines.parquet")
+    records = ingest.log_ingest(lines)
+    stopped = records.withColumn("rest", F.when(F.col("line_id") == 400, F.raise_error(F.lit("stopped"))).otherwise(F.col("rest")))
+    with monkeypatch.context() as during:
+        during.setattr(ingest, "log_ingest", lambda _: stopped)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.index_lookup(spark, folder)
+    want = sorted(r.line_id for r in records.where("download_id = 22").collect())
+    for _ in range(2):  # the second lookup uses the index of the first
+        assert sorted(r.line_id for r in jobs.index_lookup(spark, folder).collect()) == want
+    assert {r.key: r.n_records for r in jobs.inverted_index(spark, folder).collect()} == {
+        r.download_id: r["count"] for r in records.groupBy("download_id").count().collect()}
+
+
+def test_a_second_build_replaces_the_first(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "index-twice")
+    records = ingest.log_ingest(_fleet(spark, n=100))
+    index.write_index(records, path)
+    index.write_index(records.where("line_id <= 10"), path, layout="bucket", buckets=2)
+    assert index.read_index(spark, path).count() == 10
+
+
+def test_rank_by_count_on_text_and_numbers(spark):
+    # 9 before 10, as numbers; ties go to the smaller value.
+    lines = [("10", "b.rb"), ("9", "b.rb"), ("9", "a.rb"), ("10", "a.rb"), ("2", "c.rb"), ("7", "a.rb")]
+    rows = ingest.log_rows(crawl_lines(spark, [(k + 1, log_line("x", client=c, stage=s)) for k, (c, s) in enumerate(lines)], copies={5}))
+    assert sorted(map(tuple, metrics.rank_by_count(rows, "retrieval_stage").collect()), key=lambda r: r[2]) == [
+        ("a.rb", 3, 1), ("b.rb", 2, 2), ("c.rb", 1, 3)]
+    assert sorted(map(tuple, metrics.rank_by_count(rows, "download_id").collect()), key=lambda r: r[2]) == [
+        ("9", 2, 1), ("10", 2, 2), ("2", 1, 3), ("7", 1, 4)]
+
+
+def test_log_scan_merges_copies_and_keeps_every_line(spark, scratch_dir):
+    lines = [(1, log_line("x")), (2, ""), (3, "\tat somewhere"), (4, log_line("x")), (5, "cut off, 20")]
+    folder = os.path.join(scratch_dir, "scan")
+    crawl_lines(spark, lines, copies={1, 2, 3}).write.parquet(f"{folder}/crawl_lines.parquet")
+    assert sorted(map(tuple, jobs.log_scan(spark, folder).collect())) == lines
+
+
 def test_bucketed_index_lookup(spark, scratch_dir):
     recs = ingest.log_ingest(_fleet(spark))
     path = os.path.join(scratch_dir, "index-bucket")

@@ -58,6 +58,17 @@ def test_health(table, made):
     assert {r[0]: tuple(r)[1:] for r in requests.api_health_report(table).collect()} == want
 
 
+def test_hours_stay_as_written_in_a_zone_with_summer_time(spark):
+    row = (1, dt.datetime(2024, 3, 10, 2, 30), True, None, None)  # an hour that New York skipped
+    table = spark.createDataFrame([row], "line_id long, timestamp timestamp_ntz, succeeded boolean, total_ms long, remaining long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert requests.api_health_report(table).first().hour_start == dt.datetime(2024, 3, 10, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_repeats(table, made):
     want = {c: [0, 0, 0] for c in (1, 2, 3)}
     last = {}
