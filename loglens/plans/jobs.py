@@ -18,14 +18,19 @@ from loglens.operators import (
     approx,
     catalog,
     catalog_join,
+    daily_summary,
+    families,
     history,
     index,
     ingest,
     metrics,
+    outages,
     pseudonyms,
     records,
+    repo_sketches,
     requests,
     summaries,
+    templates,
 )
 from loglens.plans import reports
 from loglens.session import checkpoint_base, materialize, work_path
@@ -49,6 +54,17 @@ def _stored_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return materialize(ingest.log_ingest(read_crawl_lines(spark, folder)), name)
 
 
+def _new_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the log that the history lacks."""
+    return history.new_history_rows(read_log_history(spark, folder), ingest.log_ingest(read_crawl_lines(spark, folder)))
+
+
+def _all_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the history and the log, each once; ``is_new`` marks those that the history lacks."""
+    return read_log_history(spark, folder).withColumn("is_new", F.lit(False)).unionByName(
+        _new_records(spark, folder).withColumn("is_new", F.lit(True)))
+
+
 # --- scans and ingestion --------------------------------------------------------
 
 def log_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,6 +278,25 @@ def arrival_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.arrival_delay_report(read_crawl_lines(spark, folder))
 
 
+def message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The patterns behind all messages, with counts in the history and in the new log."""
+    return templates.message_templates(_all_records(spark, folder))
+
+
+def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of the history by date and stage, then add the new log to it."""
+    path = work_path(spark, "daily-summary")
+    daily_summary.refresh_daily_summary(spark, path, read_log_history(spark, folder))
+    daily_summary.refresh_daily_summary(spark, path, materialize(_new_records(spark, folder), "new-records"))
+    return daily_summary.read_daily_summary(spark, path)
+
+
+def rolling_distinct_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct repositories of the last 7 and 30 days, from one stored sketch per date."""
+    sketches = materialize(repo_sketches.daily_repo_sketches(_all_records(spark, folder)), "repo-sketches")
+    return repo_sketches.rolling_distinct_repos(sketches)
+
+
 def resent_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.resent_line_report(read_crawl_lines(spark, folder))
 
@@ -285,9 +320,20 @@ def failed_request_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return requests.failed_request_recovery(api_request_log(spark, folder))
 
 
+def client_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each client's requests failed most beyond a tenth, and how many did."""
+    return outages.client_outages(api_request_log(spark, folder))
+
+
+def fork_family_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """API requests rolled up from forks to the original repository."""
+    current = materialize(catalog.catalog_latest(_catalog(spark, folder)), "catalog-current")
+    return families.fork_family_activity(current, requests.api_request_log(_rows(spark, folder)))
+
+
 def recrawl_list(spark: SparkSession, folder: str) -> DataFrame:
     """Repositories due for a crawl, by the current catalog and all requests in history and log."""
-    seen = requests.api_request_log(log_history_merge(spark, folder))
+    seen = requests.api_request_log(_all_records(spark, folder))
     return requests.recrawl_list(catalog.catalog_latest(_catalog(spark, folder)), seen)
 
 

@@ -267,3 +267,33 @@ SELECT '3a' AS question, CAST(NULL AS VARCHAR) AS answer,
 UNION ALL SELECT '3b', NULL, (SELECT CAST(count(*) AS BIGINT) FROM joined)
 UNION ALL SELECT '3c', (SELECT repo_name FROM ({_top('repo_name', 'repo_name', 'joined', _ANYWHERE)})),
        CAST(coalesce((SELECT n FROM ({_top('repo_name', 'repo_name', 'joined', _ANYWHERE)})), 0) AS BIGINT)"""
+
+
+# The records of history and log, each once.
+_MERGED = _PRELUDE + f"""
+, merged AS (
+    SELECT {_REC}, FALSE AS is_new FROM log_history
+    UNION ALL SELECT {_REC}, TRUE FROM records WHERE line_id NOT IN (SELECT line_id FROM log_history)
+)
+"""
+MESSAGE_TEMPLATES_SQL = _MERGED + """
+, split_words AS (
+    SELECT line_id, retrieval_stage, list_filter(string_split(coalesce(rest, ''), ' '), lambda x: x <> '') AS p FROM merged
+), words AS (
+    SELECT line_id, retrieval_stage, unnest(p) AS word, generate_subscripts(p, 1) AS place FROM split_words
+), totals AS (
+    SELECT retrieval_stage, count(*) AS total FROM merged GROUP BY ALL
+), fixed AS (
+    SELECT retrieval_stage, place, word, TRUE AS fixed FROM words JOIN totals USING (retrieval_stage)
+    WHERE NOT regexp_matches(word, '[0-9/]') GROUP BY retrieval_stage, place, word, total HAVING count(*) * 1000 >= total
+), written AS (
+    SELECT line_id, string_agg(CASE WHEN fixed THEN word ELSE '<*>' END, ' ' ORDER BY place) AS template
+    FROM words LEFT JOIN fixed USING (retrieval_stage, place, word) GROUP BY line_id
+)
+SELECT retrieval_stage, coalesce(template, '') AS template, CAST(count(*) FILTER (WHERE NOT is_new) AS BIGINT) AS n_before,
+       CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS n_new, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM merged LEFT JOIN written USING (line_id) GROUP BY retrieval_stage, coalesce(template, '')"""
+DAILY_SUMMARY_REFRESH_SQL = _MERGED + f"""
+SELECT CAST("timestamp" AS DATE) AS date, retrieval_stage, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE {_PREFIX}) AS BIGINT) AS failures, CAST(count(DISTINCT download_id) AS BIGINT) AS clients
+FROM merged GROUP BY ALL"""

@@ -14,7 +14,7 @@ from loglens.functions.layout import RECORD_COLUMNS
 from loglens.operators.index import index_schema
 from loglens.session import work_path
 from loglens.sources.tables import CRAWL_LINES_SCHEMA, table_path
-from loglens.streaming import counts, ingest
+from loglens.streaming import counts, ingest, silence
 
 
 # A backlog is read in micro-batches of at most this many files, so a large
@@ -59,5 +59,10 @@ def stream_access_key_failures(spark: SparkSession, folder: str) -> DataFrame:
                                  counts.KEY_SCHEMA)
 
 
+def silent_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time that a client sent nothing for over an hour."""
+    return silence.silences(spark, _run(silence.start_silence_watch, spark, folder, "stream-silence"))
+
+
 __all__ = ["log_ingest_stream", "stream_log_rejects", "stream_hourly_counts",
-           "stream_client_counts", "stream_access_key_failures"]
+           "stream_client_counts", "stream_access_key_failures", "silent_clients"]

@@ -21,3 +21,11 @@ SELECT download_id, CAST(count(*) AS BIGINT) AS records,
 FROM records GROUP BY ALL"""
 STREAM_ACCESS_KEY_FAILURES_SQL = _PRELUDE + """
 SELECT access_key, CAST(count(*) AS BIGINT) AS n FROM keys GROUP BY ALL"""
+SILENT_CLIENTS_SQL = _PRELUDE + """
+, signs AS (
+    SELECT download_id, received_at AS silent_from,
+           lead(received_at) OVER (PARTITION BY download_id ORDER BY received_at) AS silent_until
+    FROM crawl_lines JOIN records USING (line_id)
+)
+SELECT * FROM signs
+WHERE coalesce(silent_until, (SELECT max(received_at) FROM crawl_lines)) - silent_from > INTERVAL 60 MINUTE"""
