@@ -25,12 +25,15 @@ from loglens.operators import (
     ingest,
     metrics,
     outages,
+    overlap,
     pseudonyms,
     records,
     repo_sketches,
     requests,
+    similar_names,
     summaries,
     templates,
+    word_index,
 )
 from loglens.plans import reports
 from loglens.session import checkpoint_base, materialize, work_path
@@ -38,6 +41,7 @@ from loglens.sources.tables import read_crawl_lines, read_log_history, read_repo
 
 DEFAULT_CLIENT = 22
 DEFAULT_STAGE = records.API_STAGE
+SEARCHED_WORDS = ("failed", "commits", "gateway")
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,6 +287,18 @@ def message_templates(spark: SparkSession, folder: str) -> DataFrame:
     return templates.message_templates(_all_records(spark, folder))
 
 
+def message_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the words of all messages, and find the records about failed requests for commits at a bad gateway."""
+    path = work_path(spark, "word-index")
+    word_index.write_word_index(_all_records(spark, folder), path)
+    return word_index.search_messages(spark, path, *SEARCHED_WORDS)
+
+
+def client_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of clients that share a fifth of their repositories or more."""
+    return overlap.client_overlap(_rows(spark, folder))
+
+
 def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary of the history by date and stage, then add the new log to it."""
     path = work_path(spark, "daily-summary")
@@ -325,6 +341,11 @@ def client_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outages.client_outages(api_request_log(spark, folder))
 
 
+def unlisted_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog entries close to requested repository names that the catalog lacks."""
+    return similar_names.unlisted_name_matches(requests.api_request_log(_rows(spark, folder)), _catalog(spark, folder))
+
+
 def fork_family_activity(spark: SparkSession, folder: str) -> DataFrame:
     """API requests rolled up from forks to the original repository."""
     current = materialize(catalog.catalog_latest(_catalog(spark, folder)), "catalog-current")

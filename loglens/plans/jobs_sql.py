@@ -297,3 +297,36 @@ DAILY_SUMMARY_REFRESH_SQL = _MERGED + f"""
 SELECT CAST("timestamp" AS DATE) AS date, retrieval_stage, CAST(count(*) AS BIGINT) AS records,
        CAST(count(*) FILTER (WHERE {_PREFIX}) AS BIGINT) AS failures, CAST(count(DISTINCT download_id) AS BIGINT) AS clients
 FROM merged GROUP BY ALL"""
+MESSAGE_SEARCH_SQL = _MERGED + """
+, found AS (
+    SELECT *, regexp_extract_all(translate(rest, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                 '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+') AS words FROM merged
+)
+SELECT line_id, "timestamp", download_id, retrieval_stage, rest FROM found
+WHERE list_has_all(words, ['failed', 'commits', 'gateway'])"""
+CLIENT_OVERLAP_SQL = _PRELUDE + """
+, held AS (SELECT DISTINCT download_id, repo FROM repos WHERE repo IS NOT NULL
+), sizes AS (SELECT download_id, count(*) AS n FROM held GROUP BY ALL
+), pairs AS (
+    SELECT a.download_id AS client_a, b.download_id AS client_b, count(*) AS shared
+    FROM held a JOIN held b ON a.repo = b.repo AND a.download_id < b.download_id GROUP BY ALL
+)
+SELECT client_a, client_b, CAST(shared AS BIGINT) AS shared, shared / (a.n + b.n - shared) AS similarity
+FROM pairs JOIN sizes a ON a.download_id = client_a JOIN sizes b ON b.download_id = client_b
+WHERE 5 * shared >= a.n + b.n - shared"""
+UNLISTED_NAME_MATCHES_SQL = _PRELUDE + """
+, urls AS (
+    SELECT split_part(regexp_replace(rest, '^(Successful|Failed) request. URL: ', ''), ', ', 1) AS url FROM records
+    WHERE retrieval_stage = 'api_client.rb' AND regexp_matches(rest, '^(Successful|Failed) request. URL: ')
+), asked AS (
+    SELECT p[6] AS name, count(*) AS requests
+    FROM (SELECT string_split_regex(regexp_replace(url, '[/?]+$', ''), '[/?]') AS p FROM urls)
+    WHERE len(p) >= 6 AND p[4] = 'repos' AND p[6] <> '' AND p[6] NOT IN (SELECT name FROM catalog WHERE name IS NOT NULL) GROUP BY ALL
+), pairs AS (
+    SELECT a.name, c.name AS catalog_name, levenshtein(lower(a.name), lower(c.name)) AS distance, requests
+    FROM asked a, (SELECT DISTINCT name FROM catalog WHERE name IS NOT NULL) c
+    WHERE 5 * abs(len(a.name) - len(c.name)) <= greatest(len(a.name), len(c.name))
+)
+SELECT name, catalog_name, CAST(distance AS INTEGER) AS distance, CAST(requests AS BIGINT) AS requests FROM (
+    SELECT *, min(distance) OVER (PARTITION BY name) AS least FROM pairs WHERE 5 * distance <= greatest(len(name), len(catalog_name)))
+WHERE distance = least"""
