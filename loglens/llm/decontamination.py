@@ -118,7 +118,7 @@ def _same_row(a: str, b: str):
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_hit, items`` for every row of ``documents``.
+    """``doc_id, text_key, n_words, n_hit, items`` for every row of ``documents``.
 
     ``n_hit`` counts the words inside any benchmark window and ``items`` lists
     the ids of the items found, as sorted strings. A null text has no words, and
@@ -151,11 +151,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
             .select("doc_id", "text_key", spans.alias("n_hit"), "items"))
     return prints.alias("p").join(hits.alias("h"), _same_row("p", "h"), "left").select(
-        "p.doc_id", "p.n_words", F.coalesce("h.n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        "p.doc_id", "p.text_key", "p.n_words", F.coalesce("h.n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("h.items", F.array().cast("array<string>")).alias("items"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, all columns as they were."""
-    found = stored(benchmark_hits(documents, benchmark).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return documents.join(found.hint("shuffle_hash"), "doc_id", "left_anti")
+    found = stored(benchmark_hits(documents, benchmark).where("n_hit > 0").select("doc_id", "text_key").distinct(), "contaminated")
+    same = (F.xxhash64("d.text") == F.col("f.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))
+    return documents.alias("d").join(found.alias("f"), same, "left_anti")

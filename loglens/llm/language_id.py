@@ -121,35 +121,40 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMo
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+def _score(texts: pa.Array, languages: list[str], log_probability: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The likeliest language of each text, its probability, and how well the text fits it."""
+    total = np.zeros((len(texts), len(languages)))
+    grams = np.zeros(len(texts), dtype=np.int64)
+    for rows, parts in _pieces(texts.to_pylist()):
+        buckets, owner = _ngrams(parts)
+        rows = np.array(rows)
+        for k in range(len(languages)):
+            np.add.at(total[:, k], rows, np.bincount(owner, log_probability[buckets, k], len(parts)))
+        np.add.at(grams, rows, np.bincount(owner, minlength=len(parts)))
+    known = (grams > 0) & (len(languages) > 0)
+    names, best = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+    fit = np.zeros(len(texts))
+    if known.any():
+        likely = total[known] - total[known].max(axis=1, keepdims=True)
+        names[known] = np.array(languages, dtype=object)[likely.argmax(axis=1)]
+        best[known] = 1 / np.exp(likely).sum(axis=1)
+        fit[known] = total[known].max(axis=1) / grams[known]
+    return names, best, fit
+
+
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, fit``: the likeliest language and its probability for every row.
 
     ``fit`` is the mean log-likelihood of the text's n-grams in that language. A
     null text or one without letters is ``und`` with score and fit 0, and so is every
     text when the model knows no language. Equally likely languages go to the
-    first by name.
+    first by name. Repeated rows get equal results.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_probability))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, log_probability = shared.value
         for batch in batches:
-            total = np.zeros((batch.num_rows, len(languages)))
-            grams = np.zeros(batch.num_rows, dtype=np.int64)
-            for rows, parts in _pieces(batch.column("text").to_pylist()):
-                buckets, owner = _ngrams(parts)
-                rows = np.array(rows)
-                for k in range(len(languages)):
-                    np.add.at(total[:, k], rows, np.bincount(owner, log_probability[buckets, k], len(parts)))
-                np.add.at(grams, rows, np.bincount(owner, minlength=len(parts)))
-            known = (grams > 0) & (len(languages) > 0)
-            names, best = np.full(batch.num_rows, UNDETERMINED, dtype=object), np.zeros(batch.num_rows)
-            fit = np.zeros(batch.num_rows)
-            if known.any():
-                likely = total[known] - total[known].max(axis=1, keepdims=True)
-                names[known] = np.array(languages, dtype=object)[likely.argmax(axis=1)]
-                best[known] = 1 / np.exp(likely).sum(axis=1)
-                fit[known] = total[known].max(axis=1) / grams[known]
+            names, best, fit = _score(batch.column("text"), *shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(best), pa.array(fit)],
                 names=["doc_id", "lang_pred", "score", "fit"])
@@ -177,8 +182,12 @@ def keep_identified(documents: DataFrame, model: LanguageModel, least_fit: dict[
     Those are texts with a score of ``least_score`` or more that fit the language
     as well as ``least_fit`` asks; a language that it does not list takes any fit.
     """
-    unfit = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)
-    for language, least in least_fit.items():
-        unfit |= (F.col("lang_pred") == language) & (F.col("fit") < least)
-    rejected = stored(identify(documents, model).where(unfit).select("doc_id").distinct(), "unidentified")
-    return documents.join(rejected.hint("shuffle_hash"), "doc_id", "left_anti")
+    shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_probability))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, best, fit = _score(batch.column("text"), *shared.value)
+            least = np.array([least_fit.get(name, -np.inf) for name in names])
+            yield batch.filter(pa.array((names != UNDETERMINED) & (best >= least_score) & (fit >= least)))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -1,9 +1,10 @@
 """Removal of lines that many documents share, such as menus and notices.
 
 How many documents hold each line is kept in runs: Parquet tables of line
-hashes in sorted order. Each batch of documents adds a run, and when a level has
-``RUNS_A_LEVEL`` runs they are merged into one of the next level. So a line
-reaches few runs, and a new batch never rewrites all of them.
+hashes in sorted order. Each batch of documents is compared with the runs: lines that
+enough documents hold already are settled, and only the others are counted into a run
+of the batch. When a level has ``RUNS_A_LEVEL`` runs they are merged into one of the
+next level. So a line reaches few runs, and a new batch never rewrites all of them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from loglens.llm.storage import shared_folder, stored
 
 RUNS_A_LEVEL = 4
+BATCHES = 5  # in which a table is added
 _SPACE = b" \t\n\v\f\r"
 
 
@@ -48,9 +50,9 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
 class LineRuns:
     """Document counts of lines, as sorted runs in levels."""
 
-    def __init__(self, spark: SparkSession, levels: list[list[str]] | None = None):
-        """``levels`` holds the folders of runs written earlier, newest level first."""
-        self.spark, self.levels = spark, levels or []
+    def __init__(self, spark: SparkSession, min_documents: int, levels: list[list[str]] | None = None):
+        """A line is common in ``min_documents`` documents. ``levels`` holds the folders of earlier runs, newest level first."""
+        self.spark, self.min_documents, self.levels = spark, min_documents, levels or []
 
     def _write(self, counts: DataFrame, level: int) -> None:
         folder = shared_folder(self.spark, f"line-run-{level}")
@@ -64,8 +66,11 @@ class LineRuns:
         return reduce(DataFrame.unionByName, runs)
 
     def add(self, lines: DataFrame) -> None:
-        """Add the run of a batch (from ``hashed_lines``) and merge full levels."""
-        self._write(lines.select(F.explode("lines").alias("line")).groupBy("line").agg(F.count("*").alias("documents")), 0)
+        """Add the run of a batch (from ``hashed_lines``), without lines known to be common, and merge full levels."""
+        counts = lines.select(F.explode("lines").alias("line")).groupBy("line").agg(F.count("*").alias("documents"))
+        if self.levels:
+            counts = counts.join(self.common().hint("merge"), "line", "left_anti")
+        self._write(counts, 0)
         level = 0
         while level < len(self.levels) and len(self.levels[level]) >= RUNS_A_LEVEL:
             merged = self._counts(self.levels[level]).groupBy("line").agg(F.sum("documents").alias("documents"))
@@ -73,13 +78,13 @@ class LineRuns:
             self.levels[level] = []
             level += 1
 
-    def common(self, min_documents: int) -> DataFrame:
+    def common(self) -> DataFrame:
         """The hashes of lines in at least ``min_documents`` documents of all batches."""
         folders = [f for level in self.levels for f in level]
         counts = self._counts(folders)
         if len(folders) > 1:
             counts = counts.groupBy("line").agg(F.sum("documents").alias("documents"))
-        return counts.where(F.col("documents") >= min_documents).select("line")
+        return counts.where(F.col("documents") >= self.min_documents).select("line")
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +107,17 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_lines", "n_dropped", "text"])
 
 
-def drop_common_lines(documents: DataFrame, runs: LineRuns, min_documents: int) -> DataFrame:
-    """``doc_id, n_lines, n_dropped, text`` with the lines gone that ``min_documents`` documents or more share.
+def drop_common_lines(documents: DataFrame, runs: LineRuns, batches: int = BATCHES) -> DataFrame:
+    """``doc_id, n_lines, n_dropped, text`` with the lines gone that are common in ``runs``.
 
-    Adds the documents to ``runs`` first, so they count too. Every occurrence of
+    Adds the documents to ``runs`` first, in ``batches``, so they count too. Every occurrence of
     such a line goes, in every document; lines of white space always stay. A null
     or empty text is one empty line. Repeated rows count as documents of their own.
     """
     lines = hashed_lines(documents)
-    runs.add(lines)
-    common = stored(runs.common(min_documents), "common-lines")
+    for k in range(batches):
+        runs.add(lines.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(batches)) == k))
+    common = stored(runs.common(), "common-lines")
     found = stored(lines.select("doc_id", "text_key", F.explode("lines").alias("line")).join(common, "line")
                    .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("common")), "found-lines")
     same = (F.col("d.text_key") == F.col("f.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))

@@ -9,7 +9,7 @@ column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.storage import stored
@@ -30,17 +30,15 @@ def flattened_rates(documents: DataFrame, group: str, power: float, volume: floa
         "name", F.when(F.col("size") > 0, rate).otherwise(F.lit(1.0)).alias("rate"))
 
 
-def _distribution(rate: Column) -> Column:
-    """Poisson probabilities of at most 0, 1, 2, ... copies, until the rest is below double precision."""
+def _distributions(rates: DataFrame) -> DataFrame:
+    """``name, at_most``: Poisson probabilities of at most 0, 1, 2, ... copies, until the rest is below double precision."""
+    rate, k = F.col("rate"), F.col("k")
+    upto = Window.partitionBy("name").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     last = F.ceil(rate + 12 * F.sqrt(rate) + 12).cast("int")
-    first = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("all"))
-
-    def step(seen: Column, k: Column) -> Column:
-        log_p = seen["log_p"] + F.ln(rate) - F.ln(k)
-        total = seen["sum"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("sum"), F.concat(seen["all"], F.array(total)).alias("all"))
-
-    return F.aggregate(F.sequence(F.lit(1), last), first, step, lambda seen: seen["all"])
+    chances = (rates.where("rate > 0").select("name", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+               .withColumn("log_factorial", F.sum(F.ln(F.greatest(k, F.lit(1)))).over(upto))
+               .withColumn("at_most", F.sum(F.exp(k * F.ln(rate) - rate - F.col("log_factorial"))).over(upto)))
+    return chances.groupBy("name").agg(F.sort_array(F.collect_list("at_most")).alias("at_most"))
 
 
 def replicate(documents: DataFrame, rates: DataFrame, group: str, seed: int, copy: str = "copy") -> DataFrame:
@@ -51,11 +49,11 @@ def replicate(documents: DataFrame, rates: DataFrame, group: str, seed: int, cop
     named like ``copy`` is replaced.
     """
     columns = [c for c in documents.columns if c != copy]
-    table = stored(rates.where("rate > 0").select("name", _distribution(F.col("rate")).alias("at_most")), "rates")
+    table = stored(_distributions(rates), "rates")
     chance = F.pmod(F.xxhash64(F.lit(seed), "d.doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     copies = F.size(F.filter("r.at_most", lambda p: p <= chance))
-    mixed = (documents.alias("d").join(table.alias("r"), F.col(f"d.{group}").eqNullSafe(F.col("r.name")))
-             .withColumn("_copies", copies).where("_copies > 0")
-             .select(*[F.col(f"d.`{c}`") for c in columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(copy)))
+    mixed = (documents.alias("d").join(table.alias("r"), F.col(f"d.`{group}`").eqNullSafe(F.col("r.name")))
+             .select(*[F.col(f"d.`{c}`") for c in columns],
+                     F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias(copy)))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", copy)
-    return mixed.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    return mixed.repartition(order).sortWithinPartitions(order)

@@ -168,4 +168,4 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one left of each group, all columns as they were."""
     dropped = stored(near_duplicate_groups(documents).where("not kept").select("doc_id").distinct(), "dropped")
-    return documents.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    return documents.join(dropped, "doc_id", "left_anti")

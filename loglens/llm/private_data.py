@@ -15,6 +15,9 @@ one it is generalised to its initial. Everything is built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,29 +33,49 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 REMOVE_AT = 0.9
 GENERALISE_AT = 0.7
-MIN_CONTEXTS = 3  # different surroundings; copies of one text count once
+MIN_CONTEXTS = 3
 NEAR = 60  # characters on each side of an entity that are its surroundings
 _WORD = r"\p{L}++"
+_LISTED = 64
+_SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _found(text: Column, pattern: Column) -> Column:
-    """All matches in order: ``start, end`` (code points), ``value`` and the text ``before`` and ``after``."""
+def _found(text: Column, pattern: Column, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """All valid matches in order: ``start, end`` (code points), ``value`` and the text ``before`` and ``after``.
+
+    Adding to a list copies it. So matches are listed in parts of ``_LISTED``, with
+    positions in the part, and the parts are then moved to their places.
+    """
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     followed = F.zip_with(values, F.slice(gaps, F.lit(2), F.size(values)), lambda value, gap: F.struct(
         value.alias("value"), F.left(gap, F.lit(NEAR)).alias("after")))
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), followed, lambda gap, value: F.struct(
-        gap.alias("before"), value["value"].alias("value"), value["after"].alias("after")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+        F.length(gap).alias("gap"), F.right(gap, F.lit(NEAR)).alias("before"), value["value"].alias("value"), value["after"].alias("after")))
 
     def step(seen: Column, pair: Column) -> Column:
-        start = seen["end"] + F.length(pair["before"])
+        start = seen["end"] + pair["gap"]
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.right(pair["before"], F.lit(NEAR)).alias("before"), pair["after"].alias("after"))
-        return F.struct(end.alias("end"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"), pair["after"].alias("after"))
+        return F.struct(end.alias("end"), F.when(valid(pair["value"]), F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), step, lambda seen: seen["spans"])
+    def listed(all_pairs: Column) -> Column:
+        start = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
+        last = F.floor(F.size(all_pairs) / _LISTED).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(F.slice(all_pairs, i * _LISTED + 1, F.lit(_LISTED)), start, step))
+
+    def moved(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda seen, part: F.concat(seen, F.array(F.element_at(seen, -1) + part["end"])))
+        return _let(starts, lambda at: F.flatten(F.transform(parts, lambda part, i: F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + F.get(at, i)).alias("start"), (s["end"] + F.get(at, i)).alias("end"), s["value"].alias("value"),
+            s["before"].alias("before"), s["after"].alias("after"))))))
+
+    return _let(_let(pairs, listed), moved)
 
 
 def _digits(value: Column) -> Column:
@@ -84,7 +107,7 @@ def _entities(text: Column) -> Column:
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>")
     parts = []
     for k, (kind, pattern) in enumerate(PATTERNS.items()):
-        valid = F.filter(_found(text, F.lit(pattern)), lambda s: _valid(kind, s["value"]))
+        valid = _found(text, F.lit(pattern), partial(_valid, kind))
         spans = F.transform(valid, lambda s: F.struct(
             s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
             s["before"].alias("before"), s["after"].alias("after")))
@@ -103,25 +126,29 @@ def _same_row(a: str, b: str) -> Column:
             & F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")))
 
 
-def disclosing_terms(keyed: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id, text_key, term, disclosure``: each document's words that give an entity away."""
+def disclosing_terms(keyed: DataFrame, spans: DataFrame, min_contexts: int) -> DataFrame:
+    """``doc_id, text_key, term, disclosure``: each document's words that give an entity away.
+
+    A word and an entity must have met in ``min_contexts`` different surroundings,
+    so that copies of one text count once.
+    """
     def distinct_words(text: Column) -> Column:
         return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
     def counted(pairs: DataFrame, n: Column) -> DataFrame:
         return (pairs.groupBy("entity", "term", "context").agg(n.alias("n"))
                 .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("n_both"))
-                .where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "term", "n_both"))
+                .where(F.col("contexts") >= min_contexts).select("entity", "term", "n_both"))
 
     around = F.concat_ws(" ", "s.before", "s.after")
     near = (spans.select("doc_id", "text_key", F.explode("spans").alias("s"))
             .select("doc_id", "text_key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"),
                     F.xxhash64("s.before", "s.after").alias("context"), distinct_words(around).alias("terms")))
-    entities = stored(near.groupBy("entity").agg(
-        F.count_distinct("doc_id", "text_key").alias("n_entity"), F.count_distinct("context").alias("contexts")), "entities")
-    # Only an entity with enough surroundings can be given away, so the words of other documents need no pairs.
-    holders = stored(near.join(entities.where(F.col("contexts") >= MIN_CONTEXTS), "entity", "left_semi")
-                     .groupBy("doc_id", "text_key", "entity").agg(F.min("context").alias("context"))
+    held = stored(near.groupBy("doc_id", "text_key", "entity").agg(F.min("context").alias("context")), "held-entities")
+    entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.count_distinct("context").alias("contexts")), "entities")
+    # Words are paired with entities of enough documents alone. The others, most of them in a mail archive, cannot
+    # meet a word often enough.
+    holders = stored(held.join(entities.where(F.col("contexts") >= min_contexts), "entity", "left_semi")
                      .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("entity", "context")).alias("held")), "holders")
     together = (keyed.alias("d").join(holders.alias("h").hint("shuffle_hash"), _same_row("d", "h"))
                 .select("h.held", F.explode(distinct_words(F.col("d.text"))).alias("term"))
@@ -144,17 +171,19 @@ def disclosing_terms(keyed: DataFrame, spans: DataFrame) -> DataFrame:
     return words.join(terms, "term")
 
 
-def find_private_data(documents: DataFrame) -> DataFrame:
+def find_private_data(documents: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """``doc_id, text_key, spans`` for every row: ``start, kind, end, value, action`` by start and kind.
 
     ``kind`` indexes ``KINDS``; positions count code points, and the end is
     exclusive. ``action`` is ``remove`` or ``generalise``. A null text is empty.
     Repeated rows get equal results, and a match that fails its check (number
-    range, digits, Luhn) is left out without another try inside it.
+    range, digits, Luhn) is left out without another try inside it. Words count as
+    disclosing from ``min_contexts`` different surroundings on. An empty table gives
+    an empty result.
     """
     keyed = _keyed(documents)
     base = stored(keyed.select("doc_id", "text_key", _entities(F.col("text")).alias("spans")), "private-spans")
-    terms = stored(disclosing_terms(keyed, base).groupBy("doc_id", "text_key").agg(
+    terms = stored(disclosing_terms(keyed, base, min_contexts).groupBy("doc_id", "text_key").agg(
         F.collect_set("term").alias("terms"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE_AT, F.col("term"))).alias("removed")).distinct(), "disclosing")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))

@@ -80,8 +80,14 @@ def quality_ledger(documents: DataFrame) -> DataFrame:
         lambda seen, at: F.struct((at + 3).alias("end"), (seen["n"] + at + 3 - F.greatest(seen["end"], at)).alias("n")),
         lambda seen: seen["n"])
     measured = paired.select("*", F.coalesce(covered, F.lit(0)).alias("n_repeat_words")).drop("pairs")
+    return stored(with_failures(measured), "quality-ledger")
+
+
+def with_failures(measured: DataFrame) -> DataFrame:
+    """The measurements as 64-bit numbers, with ``failed``: the bits of all rules that they fail."""
+    counts = measured.select("doc_id", *[F.col(c).cast("long").alias(c) for c in measured.columns if c != "doc_id"])
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
-    return stored(measured.select("*", sum(bits[1:], bits[0]).alias("failed")), "quality-ledger")
+    return counts.select("*", sum(bits[1:], bits[0]).alias("failed"))
 
 
 def apply_policy(ledger: DataFrame, policy: str) -> DataFrame:

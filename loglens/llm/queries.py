@@ -49,7 +49,7 @@ def private_data_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Lines before and after removal of those in ten documents or more, with a digest of what stays."""
-    kept = line_dedup.drop_common_lines(documents(spark, folder), line_dedup.LineRuns(spark), COMMON_LINE_DOCUMENTS)
+    kept = line_dedup.drop_common_lines(documents(spark, folder), line_dedup.LineRuns(spark, COMMON_LINE_DOCUMENTS))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -14,6 +14,7 @@ Spark writes to can hold, and a lost task leaves no half-written file.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -64,6 +65,8 @@ class WordEncoder:
     tokenizer ignores case, or never joins a letter with the stop after it, words
     are remembered in lower case and without the stop. A capital with a combining
     mark stays as written, as the tokenizer may compose the two before it changes case.
+    New words of small letters skip normalisation and splitting, if the tokenizer
+    changes nothing in them there.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -71,15 +74,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges_only = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": None}))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         letters = "abcdefghijklmnopqrstuvwxyz"
         self.ignores_case = all(self._ids([c.upper(), f"x{c.upper()}"]) == self._ids([c, f"x{c}"]) for c in letters)
         self.parts_stops = all(self._ids([f"{c}.", f"{c},x", f"{c}.."]) == self._ids([f"{c} .", f"{c} ,x", f"{c} .."]) for c in letters)
+        samples = [*letters, *(a + b for a in letters for b in letters), letters]
+        self.keeps_letters = self._ids(samples) == self._ids(samples, self.merges_only)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, words: set[bytes]) -> None:
@@ -88,8 +94,11 @@ class WordEncoder:
         if len(self.known) + len(new) > _KNOWN_WORDS:
             self.known, self.older, new = {}, self.known, list(words)
         self.known.update((w, self.older[w]) for w in new if w in self.older)
-        if new := [w for w in new if w not in self.known]:
-            self.known.update(zip(new, self._ids([w.decode() for w in new])))
+        new = [w for w in new if w not in self.known]
+        plain = [w for w in new if w.isalpha() and w.islower()] if self.keeps_letters else []
+        self.known.update(zip(plain, self._ids([w.decode() for w in plain], self.merges_only)))
+        other = [w for w in new if w not in self.known]
+        self.known.update(zip(other, self._ids([w.decode() for w in other])))
 
     def encode(self, text: str) -> np.ndarray:
         data, out, at = text.encode(), [], 0

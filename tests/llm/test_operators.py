@@ -66,6 +66,13 @@ def test_private_data(documents, empty, texts):
     assert private_data.find_private_data(empty).count() == 0
 
 
+def test_private_data_in_long_texts(spark):
+    # Made-up numbers and addresses: 1 MB without a valid match, and 100,000 valid ones.
+    texts = {1: "12, " * 250_000, 2: " ".join(f"u{k}@example.org" for k in range(100_000)), 3: "1.2.3.4 " * 700}
+    found = by_id(private_data.find_private_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), "spans")
+    assert {d: [(s.start, s.kind, s.end) for s in v[0]] for d, v in found.items()} == {d: brute.private_spans(t) for d, t in texts.items()}
+
+
 def test_a_phone_number_of_single_digits_is_found(spark):
     text = "call +4  9  3  0  1  2  3  4  5  6 now"  # a made-up number
     found = private_data.find_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string"))
@@ -91,19 +98,19 @@ def test_a_name_is_removed_wherever_it_stands_in_the_documents_of_an_address(spa
 
 
 def test_common_lines(spark, documents, empty, texts):
-    kept = line_dedup.drop_common_lines(documents, line_dedup.LineRuns(spark), 3)
+    kept = line_dedup.drop_common_lines(documents, line_dedup.LineRuns(spark, 3))
     assert by_id(kept, "n_lines", "n_dropped", "text") == dict(zip(texts, brute.drop_lines(list(texts.values()), 3)))
-    assert line_dedup.drop_common_lines(empty, line_dedup.LineRuns(spark), 3).count() == 0
+    assert line_dedup.drop_common_lines(empty, line_dedup.LineRuns(spark, 3)).count() == 0
 
 
 def test_runs_of_batches_add_up(spark, documents):
-    runs = line_dedup.LineRuns(spark)
+    runs = line_dedup.LineRuns(spark, 3)
     for k in range(5):
         runs.add(line_dedup.hashed_lines(documents.where(F.col("doc_id") % 5 == k)))
     assert [len(level) for level in runs.levels] == [1, 1]
-    whole = line_dedup.LineRuns(spark)
+    whole = line_dedup.LineRuns(spark, 3)
     whole.add(line_dedup.hashed_lines(documents))
-    assert sorted(runs.common(3).collect()) == sorted(whole.common(3).collect())
+    assert sorted(runs.common().collect()) == sorted(whole.common().collect())
 
 
 def test_quality(documents, empty, texts):
@@ -117,6 +124,13 @@ def test_quality(documents, empty, texts):
     assert quality_rules.quality_ledger(empty).count() == 0
 
 
+def test_rules_hold_for_very_long_texts(spark, empty):
+    schema = quality_rules.quality_ledger(empty).drop("failed").schema
+    row = {"doc_id": 1, "n_words": 50_000_000, "word_chars": 300_000_000, "n_repeat_words": 30_000_000}  # a made-up measurement
+    measured = spark.createDataFrame([tuple(row.get(f.name, 0) for f in schema)], schema)
+    assert quality_rules.with_failures(measured).first().failed == 1 << list(quality_rules.RULES).index("repeated_words")
+
+
 def test_near_duplicates(documents, empty, texts):
     want = brute.near_groups(texts)
     rows = near_duplicates.near_duplicate_groups(documents)
@@ -221,6 +235,14 @@ def test_mix(spark, documents, empty):
     assert mixing.replicate(empty, mixing.flattened_rates(empty, "source", 0.5), "source", 1).count() == 0
 
 
+def test_mix_of_a_tiny_source(spark):
+    rows = spark.createDataFrame([(1, "a", 5, 6), (2, "b", 5, 6)], "doc_id long, source string, _order int, _copies int")
+    rates = spark.createDataFrame([("a", 40_000.0), ("b", 0.0)], "name string, rate double")
+    mixed = mixing.replicate(rows, rates, "source", 1)
+    assert mixed.columns == [*rows.columns, "copy"]
+    assert abs(mixed.where("_order = 5 and _copies = 6").count() - 40_000) < 1200 and mixed.where("doc_id = 2").count() == 0
+
+
 def test_licenses(spark, empty):
     header = license_scan.NOTICES["Apache-2.0/header"]
     rows = [(1, "a b c d e f " * 50 + "released UNDER the mit license. " + "g h i " * 40), (2, "Released under the new license."),
