@@ -243,11 +243,12 @@ def collocations(documents: DataFrame, limit: int, min_count: int = 30, covered_
         return stored(reduce(DataFrame.unionByName, [*found, _survivors(last, None, least, covered_percent)]), "survivors")
 
     found, place = [], 2 * limit
-    by_score = Window.partitionBy("lang").orderBy(F.desc("lowest.score"), "words")
+    by_score = Window.partitionBy("lang").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     while not pairs.isEmpty():
-        # The score to reach is that of the pair at ``place``, or 0, which every phrase reaches.
-        at = (pairs.withColumn("place", F.row_number().over(by_score)).where(F.col("place") == place)
-              .select("lang", F.col("lowest.score").alias("at")))
+        # The score to reach is that of the pair at ``place``, or 0, which every phrase reaches. It is read from the
+        # number of pairs with each score, of which there are a million at most.
+        scores = pairs.groupBy("lang", F.col("lowest.score").alias("score")).agg(F.count("*").alias("pairs"))
+        at = scores.withColumn("upto", F.sum("pairs").over(by_score)).where(F.col("upto") >= place).groupBy("lang").agg(F.max("score").alias("at"))
         least = stored(pairs.select("lang").distinct().join(at, "lang", "left")
                        .select("lang", F.coalesce("at", F.lit(0)).alias("least")), "least-scores")
         best = reached(pairs, least)
