@@ -80,7 +80,7 @@ def store_once(rows: DataFrame, sink_path: str, checkpoint_path: str, copy_hours
         if batch_id:
             arrived = {r.arrival_hour + k for r in lines.select("arrival_hour").distinct().collect() for k in range(-copy_hours, copy_hours + 1)}
             new = lines.join(_stored_ids(batch.sparkSession, sink_path, arrived, batch_id), "line_id", "left_anti")
-        (new.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("arrival_hour", "batch_id")
+        (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "arrival_hour").write.partitionBy("arrival_hour", "batch_id")
          .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink_path))
         if then:
             then(new.select(*columns), batch_id)
