@@ -9,12 +9,15 @@ shingles is 0.75 or more. The steps:
    classes that agree in ``MIN_MATCHES`` of the ``COORDINATES`` coordinates must
    share one of their rarest ``COORDINATES - MIN_MATCHES + 1`` postings, so only
    those are merged. Common passages make common postings, which are skipped.
-3. All classes of a posting join the bucket of its most typical class, so any
-   candidate pair meets in a bucket, and a group of near copies has few buckets.
-   Large buckets are split into blocks that meet pairwise.
-4. Each block confirms links on the full shingle sets and returns at most one
-   link a document, never all pairs.
-5. Connected components of the links are the groups.
+3. All classes of a posting join the bucket of its most typical class, its leader,
+   so any candidate pair meets in a bucket, and a group of near copies has few
+   buckets. Large buckets are split into parts, and the leader joins every part.
+4. Each part counts the coordinates in which two members agree, confirms the pairs
+   above the threshold on the full shingle sets, and returns at most one link a
+   document, never all pairs.
+5. Only members that have no connection to their leader yet are compared with the
+   other parts, so a group of near copies costs time and traffic in step with its size.
+6. Connected components of the links are the groups.
 
 A pair at exactly 0.75 is missed with a probability of 1.5e-5 (binomial tail).
 """
@@ -95,45 +98,85 @@ def bucket_members(classes: DataFrame) -> DataFrame:
     return prefix.join(leaders, "posting").select("leader", "set_id", "n_shingles").distinct()
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """``leader, cell, set_id``: any two members of a bucket share at least one cell."""
+def _parts(members: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold a pair, with their ``part`` and the number of ``parts``."""
     sizes = members.groupBy("leader").agg(
         F.count("*").alias("n"),
-        F.ceil(2 * F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")).where("n > 1")
-    block = F.pmod(F.hash("set_id"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("block")) | (F.col("blocks") == 1))
-    return (members.join(sizes, "leader").withColumn("block", block)
-            .select("leader", "set_id", "block", F.explode(others).alias("other"))
-            .select("leader", "set_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+        F.ceil(2 * F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts")).where("n > 1").drop("n")
+    return members.join(sizes, "leader").withColumn("part", F.pmod(F.hash("set_id"), F.col("parts")))
+
+
+def _with_leaders(parts: DataFrame) -> DataFrame:
+    """``leader, block, part, set_id, known``: every member in its part, the leader in all of them."""
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    own = F.when(F.col("set_id") == F.col("leader"), all_parts).otherwise(F.array("part"))
+    return parts.select("leader", F.lit(0).alias("block"), F.explode(own).alias("part"), "set_id",
+                        F.col("set_id").alias("known"))
+
+
+def _unconnected(parts: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of buckets of several parts with their component ``known`` so far, and those
+    of them that are not connected to their leader, with a ``block`` among ``blocks`` of bounded size."""
+    named = groups.select(F.col("node").alias("set_id"), "component")
+    members = parts.where("parts > 1").join(named, "set_id", "left") \
+        .withColumn("known", F.coalesce("component", "set_id")).drop("component")
+    leaders = members.where("set_id = leader").select("leader", F.col("known").alias("leading"))
+    rest = members.join(leaders, "leader").where("known != leading").drop("leading")
+    blocks = rest.groupBy("leader").agg(
+        F.ceil(2 * F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return members, rest.join(blocks, "leader").withColumn("block", F.pmod(F.hash("set_id", F.lit(1)), F.col("blocks")))
+
+
+def _across_parts(members: DataFrame, rest: DataFrame) -> DataFrame:
+    """``leader, block, part, set_id, known``: each block of ``rest`` meets every part of its bucket."""
+    columns = ["leader", "block", "part", "set_id", "known"]
+    moving = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(columns)
+    staying = members.join(rest.select("leader", "blocks").distinct(), "leader") \
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(columns)
+    return moving.unionByName(staying).distinct()
 
 
 def _confirm(group: pa.Table) -> pa.Table:
-    """Links on full sets: each member with the smallest class it is connected to in this cell."""
+    """Links on full sets: each member with the smallest class it is connected to in this cell.
+
+    Members of one ``known`` component are connected already.
+    """
     group = group.combine_chunks()
     names = group.column("set_id").to_numpy()
+    signatures = group.column("signature").combine_chunks().flatten().to_numpy().reshape(len(names), COORDINATES)
     values, bounds = shingle_sets(group.column("text").combine_chunks(), NON_SPACE)
     sizes = np.diff(bounds)
-    _, local, seen = np.unique(values, return_inverse=True, return_counts=True)
-    component = np.arange(len(names))
-    # Start with the most typical member: what it connects needs no comparison among itself.
-    hub = int(np.argmax(np.add.reduceat(seen[local], bounds[:-1]) / sizes))
-    present = np.zeros(len(seen), dtype=np.int32)
+    _, component, members = np.unique(group.column("known").to_numpy(), return_inverse=True, return_counts=True)
+    # Start in the largest component with its most typical member: what it connects needs no comparison.
+    _, posting, seen = np.unique(signatures, return_inverse=True, return_counts=True)
+    typical = seen[posting.reshape(signatures.shape)].sum(axis=1)
+    hub = int(np.lexsort((typical, members[component]))[-1])
     for i in [hub, *(i for i in range(len(names)) if i != hub)]:
         if i != hub and component[i] == component[hub]:
             continue
-        own = local[bounds[i]:bounds[i + 1]]
-        present[own] = 1
-        common = np.add.reduceat(present[local], bounds[:-1])
-        present[own] = 0
-        linked = 100 * common >= SIMILARITY_PERCENT * (sizes + sizes[i] - common)
-        touched = np.unique(component[linked])
-        component[np.isin(component, touched)] = component[hub] if component[hub] in touched else touched[0]
-    first = np.full(len(names), np.iinfo(np.int64).max)
+        matches = (signatures == signatures[i]).sum(axis=1)
+        own = values[bounds[i]:bounds[i + 1]]
+        for j in np.flatnonzero((matches >= MIN_MATCHES) & (component != component[i])):
+            if component[j] == component[i]:
+                continue
+            common = len(np.intersect1d(own, values[bounds[j]:bounds[j + 1]], assume_unique=True))
+            if 100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes[j] - common):
+                component[component == component[j]] = component[i]
+    first = np.full(len(members), np.iinfo(np.int64).max)
     np.minimum.at(first, component, names)
     least = first[component]
     return pa.table({"a": names[least != names], "b": least[least != names]})
 
 
+def _links(cells: DataFrame, classes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Confirmed links ``a, b`` between classes that share a cell (``leader, block, part``)."""
+    wanted = stored(cells.join(classes.select("set_id", "doc_id", "text_key", "signature"), "set_id"), "cells").alias("w")
+    texts = keyed.alias("d").join(wanted.hint("shuffle_hash"), (F.col("d.text_key") == F.col("w.text_key"))
+                                  & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
+    return (texts.select("w.leader", "w.block", "w.part", "w.set_id", "w.known", "w.signature", "d.text")
+            .groupBy("leader", "block", "part").applyInArrow(_confirm, "a long, b long"))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -148,14 +191,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = stored(sketches.where("set_id is not null").groupBy("set_id")
                      .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "signature")).alias("first"))
                      .select("set_id", "first.*"), "classes")
-    cells = _blocks(stored(bucket_members(classes), "buckets")).join(
-        classes.select("set_id", "doc_id", "text_key"), "set_id")
-    wanted = stored(cells, "cells").alias("w")
-    texts = keyed.alias("d").join(wanted.hint("shuffle_hash"), (F.col("d.text_key") == F.col("w.text_key"))
-                                  & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
-    links = (texts.select("w.leader", "w.low", "w.high", "w.set_id", "d.text")
-             .groupBy("leader", "low", "high").applyInArrow(_confirm, "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    parts = stored(_parts(stored(bucket_members(classes), "buckets")), "parts")
+    links = stored(_links(_with_leaders(parts), classes, keyed), "confirmed")
+    groups = connected_components(links)
+    members, rest = _unconnected(parts, groups)
+    rest = stored(rest, "rest")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(_links(_across_parts(members, rest), classes, keyed)))
+    groups = groups.withColumnRenamed("node", "set_id")
     rows = sketches.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))

@@ -145,6 +145,27 @@ def test_large_groups_are_compared_in_blocks(documents, texts, monkeypatch):
     assert {d: v[0] for d, v in by_id(near_duplicates.near_duplicate_groups(documents), "component_id").items()} == brute.near_groups(texts)
 
 
+def test_a_chain_of_copies_is_found_across_parts(spark, monkeypatch):
+    """Each text of the chain is close to its neighbours alone, so most are not linked with their leader."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    words = [f"w{i}" for i in range(300)]
+    texts = {k: " ".join([f"new{i}" for i in range(12 * k)] + words[12 * k:]) for k in range(20)}
+    chain = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {d: v[0] for d, v in by_id(near_duplicates.near_duplicate_groups(chain), "component_id").items()}
+    assert got == brute.near_groups(texts) == dict.fromkeys(texts, 0)
+
+
+def test_texts_compared_grow_with_the_group_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    sets = spark.range(1000).select(F.lit(0).cast("long").alias("leader"), F.col("id").alias("set_id"), F.lit(100).alias("n_shingles"))
+    parts = near_duplicates._parts(sets)
+    assert near_duplicates._with_leaders(parts).count() == 999 + 100
+    linked = sets.select(F.col("set_id").alias("node"), F.lit(0).cast("long").alias("component"))
+    members, rest = near_duplicates._unconnected(parts, linked.where("node != 7"))
+    assert [r.set_id for r in rest.collect()] == [7]
+    assert near_duplicates._across_parts(members, rest).count() == 999 + 100
+
+
 def test_benchmark_hits(spark, documents, empty, texts):
     words = texts[0].split()
     items = {1: " ".join(words[5:25]), 2: "One, two THREE", 3: None, 4: "...", 5: " ".join(words[:9]), 6: " ".join(words[8:25])}
