@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from loglens.operators import (
     approx,
+    backtraces,
     catalog,
     catalog_join,
+    crawl_plan as plan,
     daily_summary,
     families,
     history,
@@ -27,6 +29,7 @@ from loglens.operators import (
     outages,
     overlap,
     pseudonyms,
+    purge,
     records,
     repo_sketches,
     requests,
@@ -358,6 +361,28 @@ def recrawl_list(spark: SparkSession, folder: str) -> DataFrame:
     return requests.recrawl_list(catalog.catalog_latest(_catalog(spark, folder)), seen)
 
 
+def crawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository of the crawl with its one client, stored so that a client reads its part alone."""
+    path = work_path(spark, "crawl-plan")
+    seen = materialize(requests.api_request_log(_all_records(spark, folder)), "requests")
+    plan.write_crawl_plan(plan.crawl_plan(seen), path)
+    return plan.read_crawl_plan(spark, path)
+
+
+def deleted_repo_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """The history, brought up to date, without any record about a deleted repository."""
+    gone = materialize(purge.deleted_repos(catalog.catalog_latest(_catalog(spark, folder))), "deleted-repos")
+    path = work_path(spark, "purged-history")
+    purge.without_repos(read_log_history(spark, folder), gone).write.parquet(path)
+    purge.merge_without_repos(spark, path, materialize(_new_records(spark, folder), "new-records"), gone)
+    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+
+
+def error_backtraces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log record that a backtrace follows, with the lines of the backtrace."""
+    return backtraces.error_backtraces(read_crawl_lines(spark, folder))
+
+
 def log_pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
     """A shareable copy of the typed log, with a key that is new for each copy and not kept."""
     log = ingest.log_ingest(read_crawl_lines(spark, folder))
