@@ -35,7 +35,6 @@ _SPACE = re.compile(rb"[ \t\n\v\f\r]")
 # Some capitals join with the mark after them in lower case only. Marks that join start with these bytes.
 _MARKED = re.compile(rb"[A-Z][\xcc-\xff]")
 _UNMARKED = re.compile(rb"[A-Z]+(?![\xcc-\xff])")
-_BEFORE_STOP = re.compile(rb"(?<=[a-z])(?=[.,])")
 
 _BLOCK = ("part int, first long, bits int, doc_ids array<long>, lengths array<long>, packed binary")
 
@@ -63,7 +62,8 @@ class WordEncoder:
 
     Right for vocabularies whose tokens never cross white space. Where the
     tokenizer ignores case, or never joins a letter with the stop after it, words
-    are remembered in lower case and without the stop. A capital with a combining
+    are remembered in lower case, and those of small letters are joined with the ids of
+    the stop after them. A capital with a combining
     mark stays as written, as the tokenizer may compose the two before it changes case.
     New words of small letters skip normalisation and splitting, if the tokenizer
     changes nothing in them there.
@@ -95,10 +95,14 @@ class WordEncoder:
             self.known, self.older, new = {}, self.known, list(words)
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         new = [w for w in new if w not in self.known]
+        stopped = [w for w in new if w[-1] in b".," and w[:-1].isalpha() and w.islower()] if self.parts_stops else []
+        if stopped:
+            new = [w for w in {*new, *(w[:-1] for w in stopped), b".", b","}.difference(stopped) if w not in self.known]
         plain = [w for w in new if w.isalpha() and w.islower()] if self.keeps_letters else []
         self.known.update(zip(plain, self._ids([w.decode() for w in plain], self.merges_only)))
         other = [w for w in new if w not in self.known]
         self.known.update(zip(other, self._ids([w.decode() for w in other])))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in stopped)
 
     def encode(self, text: str) -> np.ndarray:
         data, out, at = text.encode(), [], 0
@@ -106,7 +110,6 @@ class WordEncoder:
             if self.ignores_case:
                 marked = len(data) > len(text) and _MARKED.search(data)
                 data = _UNMARKED.sub(lambda m: m[0].lower(), data) if marked else data.lower()
-            data = _BEFORE_STOP.sub(b" ", data) if self.parts_stops else data
         while at < len(data):
             end = at + _PIECE
             gap = _SPACE.search(data, end) if end < len(data) else None
