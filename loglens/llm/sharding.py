@@ -143,7 +143,16 @@ def _with_slots(placed: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write the documents to one folder a shard, in the order of their slots."""
-    named = assignment.select("doc_id", "shard", "slot")
-    (documents.drop("shard", "slot").join(named, "doc_id").repartition("shard", F.floor(F.col("slot") / _SLOT_ROWS))
+    """Write the documents to one folder a shard, in the order of their slots.
+
+    Every row is written once. Rows with equal ids (null is one) and equal texts
+    share the first of their places. Columns named ``shard`` or ``slot`` are replaced.
+    """
+    first = F.min(F.struct("shard", "slot")).alias("place")
+    places = assignment.groupBy("doc_id", "text_crc32", "size").agg(first)
+    text = F.coalesce("d.text", F.lit(""))
+    same = (F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.crc32(text) == F.col("p.text_crc32"))
+            & (F.octet_length(text) + 16 == F.col("p.size")))
+    placed = documents.drop("shard", "slot").alias("d").join(places.alias("p"), same).select("d.*", "p.place.*")
+    (placed.repartition("shard", F.floor(F.col("slot") / _SLOT_ROWS))
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder))
