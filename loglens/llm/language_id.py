@@ -29,6 +29,7 @@ TRAINING_ROWS = 5_000  # expected labelled rows a language, picked by hash; all
 UNDETERMINED = "und"
 LEAST_SPREAD = 1.0  # of the mean log-likelihood, for languages with few or very similar texts
 _PIECE = 1 << 18  # characters scored at once
+_SLICE = 512  # rows held as Python strings at once
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, _SLICE):
+            yield whole.slice(at, _SLICE)
+
+
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Groups of (row, text) of bounded size; longer texts are scored in parts."""
     rows, parts, size = [], [], 0
@@ -83,7 +90,7 @@ def _ngrams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in _slices(batches):
         languages = batch.column("lang").to_pylist()
         for rows, parts in _pieces(batch.column("text").to_pylist()):
             buckets, owner = _ngrams(parts)
@@ -153,7 +160,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_probability))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             names, best, fit = _score(batch.column("text"), *shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(best), pa.array(fit)],
@@ -185,7 +192,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, least_fit: dict[
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_probability))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             names, best, fit = _score(batch.column("text"), *shared.value)
             least = np.array([least_fit.get(name, -np.inf) for name in names])
             yield batch.filter(pa.array((names != UNDETERMINED) & (best >= least_score) & (fit >= least)))
