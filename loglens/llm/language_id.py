@@ -21,11 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import stored
 from loglens.llm.words import mix
 
 BUCKETS = 1 << 16
-TRAINING_ROWS = 5_000  # expected labelled rows a language, picked by hash; all if there are fewer
 UNDETERMINED = "und"
 LEAST_SPREAD = 1.0  # of the mean log-likelihood, for languages with few or very similar texts
 _PIECE = 1 << 18  # characters scored at once
@@ -104,21 +102,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "bucket", "n"])
 
 
-def _sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """``text, lang`` of about ``rows`` labelled rows a language, picked by a hash of the text."""
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("rows")), "language-sizes")
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    return labelled.join(sizes, "lang").where(share * F.col("rows") < rows).select("text", "lang")
+def _labelled(documents: DataFrame) -> DataFrame:
+    return documents.select("text", "lang").where("text is not null and lang is not null")
 
 
-def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit a model to the columns ``text`` and ``lang``; rows without either are left out.
-
-    About ``training_rows`` rows a language are used, picked by a hash of the text.
-    """
-    counts = (_sample(labelled, training_rows)
-              .mapInArrow(_count, "lang string, bucket long, n long")
+def train(labelled: DataFrame) -> LanguageModel:
+    """Fit a model to the columns ``text`` and ``lang`` of all rows; those without either are left out."""
+    counts = (_labelled(labelled).mapInArrow(_count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counts.column("lang").to_pylist()))
     table = np.full((BUCKETS, len(languages)), 0.1)
@@ -170,15 +160,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {doc_id}, lang_pred string, score double, fit double")
 
 
-def least_fits(held_out: DataFrame, model: LanguageModel, rows: int = TRAINING_ROWS) -> dict[str, float]:
-    """For each language the fit below which a text is not in it, from labelled rows that the model was not trained on.
+def least_fits(held_out: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """For each language the fit below which a text is not in it, from all labelled rows that the model was not trained on.
 
     That is twice as far below the language's median as all but one in a thousand
-    texts lie in the most varied language, and ``2 * LEAST_SPREAD`` at least.
+    texts lie in the most varied language, and ``2 * LEAST_SPREAD`` at least. Fits are
+    counted to three decimals, so few numbers stand for any number of texts.
     """
-    labelled = _sample(held_out, rows).select(F.col("lang").alias("doc_id"), "text")
-    fits = (identify(labelled, model).where(F.col("doc_id") == F.col("lang_pred"))
-            .groupBy("lang_pred").agg(F.percentile("fit", [0.001, 0.5]).alias("at")).collect())  # one row a language
+    labelled = _labelled(held_out).select(F.col("lang").alias("doc_id"), "text")
+    counts = (identify(labelled, model).where(F.col("doc_id") == F.col("lang_pred"))
+              .groupBy("lang_pred", F.round("fit", 3).alias("fit")).agg(F.count("*").alias("n")))
+    fits = counts.groupBy("lang_pred").agg(F.percentile("fit", [0.001, 0.5], "n").alias("at")).collect()  # one row a language
     spread = max([LEAST_SPREAD, *[r["at"][1] - r["at"][0] for r in fits]])
     return {r.lang_pred: r["at"][1] - 2 * spread for r in fits}
 

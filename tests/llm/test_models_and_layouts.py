@@ -7,7 +7,9 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loglens.llm import language_id, license_scan, mixing, queries, sharding
@@ -118,3 +120,16 @@ def test_held_out_documents_get_their_language(spark):
     held_out = queries.language_predictions(spark, folder).where("held_out").join(labels, "doc_id")
     right = held_out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")).alias("share")).first().share
     assert right >= 0.9
+
+
+def test_language_models_count_every_text(spark):
+    rows = [(f"made up {chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)} words", "en") for k in range(12_000)]
+    labelled = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    table = np.full(language_id.BUCKETS, 0.1)
+    for batch in language_id._count(iter([pa.RecordBatch.from_pydict({"text": [t for t, _ in rows], "lang": ["en"] * len(rows)})])):
+        table[batch.column("bucket").to_numpy()] += batch.column("n").to_numpy()
+    model = language_id.train(labelled)
+    assert np.allclose(model.log_probability[:, 0], np.log(table / table.sum()))
+    low, middle = np.percentile([r.fit for r in language_id.identify(labelled.withColumnRenamed("lang", "doc_id"), model).collect()], [0.1, 50])
+    least = language_id.least_fits(labelled, model)["en"]
+    assert abs(least - (middle - 2 * max(middle - low, language_id.LEAST_SPREAD))) < 0.01
