@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from loglens.functions.messages import repo_from_message
 from loglens.operators.history import merge_into_history
+from loglens.session import materialize
 
 # The words next to a slash: back to a space, '/' or '?', and on to a space, ',', '/' or '?'.
-_BESIDE_SLASH = "([^ /?]*)/(?=([^ ,/?]*))"
+# It matches from the start of a word only, so that long words take linear time.
+_BESIDE_SLASH = "(?<![^ /?])([^ /?]*+)/(?=([^ ,/?]*+))"
 
 
 def _lower(text: Column) -> Column:
@@ -44,13 +46,16 @@ def without_repos(records: DataFrame, repos: DataFrame) -> DataFrame:
 
     ``records`` has one row per ``line_id``.
     """
-    wanted = repos.select("repo", F.inline(_slash_words(F.col("repo"))))
-    suspects = (records.select("line_id", F.explode(F.array_distinct(_slash_words(_lower(F.col("rest"))))).alias("words"))
-                .select("line_id", "words.*").join(wanted, ["before", "after"]).select("line_id", "repo").distinct())
+    # ``lower`` makes equal whatever A-Z and a-z make equal, and is much quicker; the search below is exact.
+    # The outer form works out the words once, where the inner one does so in a filter as well.
+    wanted = repos.select("repo", F.inline(_slash_words(F.lower("repo"))))
+    suspects = materialize(records.where(F.col("rest").contains("/")).select("line_id", F.inline_outer(_slash_words(F.lower("rest"))))
+                           .join(wanted, ["before", "after"]).select("line_id", "repo").distinct(), "suspects")
     quoted = F.concat(F.lit("\\Q"), F.col("repo"), F.lit("\\E"))  # in lower case it holds no \\E itself
     about = (records.select("line_id", "rest").join(suspects, "line_id")
              .where(F.regexp_like(_lower(F.col("rest")), F.concat(F.lit("(?:^|[ /])"), quoted, F.lit("(?:\\z|[ ,/?])")))))
-    return records.join(about.select("line_id").distinct(), "line_id", "left_anti").select(records.columns)
+    purged = materialize(about.select("line_id").distinct(), "purged-ids")
+    return records.join(purged, "line_id", "left_anti").select(records.columns)
 
 
 def merge_without_repos(spark: SparkSession, history_path: str, records: DataFrame, repos: DataFrame) -> None:
