@@ -1,10 +1,9 @@
 """Clients that crawl much the same repositories.
 
-The repositories that two clients share are counted exactly, but only for pairs that may
-be similar enough. Each client's repositories are condensed to a theta sketch, and the
-sketches of a pair tell its similarity: exactly for small sets, and within a few percent
-for large ones. So a pair is dropped only at half the similarity asked for. The pairs
-tried grow with the number of clients, not with the log.
+The repositories that two clients share are counted exactly, by joining the clients of
+each repository. Pairs too different in size to be similar are dropped in that join, and
+the rest are counted before they are exchanged, so traffic grows with the pairs of
+clients and not with what they share.
 """
 
 from __future__ import annotations
@@ -26,14 +25,11 @@ def client_overlap(rows: DataFrame, min_similarity: str = "0.2") -> DataFrame:
     """
     least = Fraction(min_similarity)
     held = materialize(with_named_repo(rows).select("download_id", "repo").distinct(), "client-repos")
-    sets = materialize(held.groupBy("download_id").agg(F.count("*").alias("n"), F.theta_sketch_agg("repo", 12).alias("sketch")), "client-sketches")
-    a, b = (sets.select(F.col("download_id").alias(f"client_{x}"), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    sizes = materialize(held.groupBy("download_id").agg(F.count("*").alias("n")), "client-sizes")
+    sized = held.join(sizes, "download_id")
+    a, b = (sized.select("repo", F.col("download_id").alias(f"client_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     size_fits = F.least("n_a", "n_b") * least.denominator >= F.greatest("n_a", "n_b") * least.numerator
-    estimate = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")) / F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
-    pairs = materialize(a.join(b, (F.col("client_a") < F.col("client_b")) & size_fits).where(estimate >= float(least) / 2)
-                        .select("client_a", "client_b", "n_a", "n_b"), "similar-clients")
-    both = (pairs.join(held.withColumnRenamed("download_id", "client_a"), "client_a")
-            .join(held.withColumnRenamed("download_id", "client_b"), ["client_b", "repo"])
+    both = (a.join(b, "repo").where((F.col("client_a") < F.col("client_b")) & size_fits)
             .groupBy("client_a", "client_b", "n_a", "n_b").agg(F.count("*").alias("shared")))
     either = F.col("n_a") + F.col("n_b") - F.col("shared")
     return both.where(F.col("shared") * least.denominator >= either * least.numerator).select(
