@@ -9,8 +9,9 @@ lookup reads only the files of its key:
   key, files sorted by key, for fields with very many distinct values; a
   lookup reads one directory and skips row groups by their key statistics.
 
-Records are brought together by folder before writing, in partitions of bounded
-size, so the hottest key is written by many tasks.
+Records are dealt by ranges of folder, key and id before writing, so the hottest key
+is written by many tasks. Copies of a record meet in one range, so the same exchange
+serves to drop them.
 
 Every build writes to a folder of its own, and a row of settings, written last,
 names that folder. So a build that was stopped midway is never read and blocks no
@@ -59,10 +60,7 @@ def index_schema(field: str = "download_id", layout: str = "value") -> T.StructT
 
 def write_index(records: DataFrame, path: str, field: str = "download_id",
                 layout: str = "value", buckets: int = 256, max_records_per_file: int = 5_000_000) -> None:
-    """Write the index of ``records`` (one row per record) under ``path``, in the place of an earlier one.
-
-    Spark sizes the partitions at run time and splits those of a busy key.
-    """
+    """Write the index of ``records`` under ``path``, in the place of an earlier one. Equal rows are stored once."""
     if layout not in ("value", "bucket"):
         raise ValueError(f"unknown index layout {layout!r}")
     rows = records.select(field, *[c for c in RECORD_COLUMNS if c != field])
@@ -70,7 +68,8 @@ def write_index(records: DataFrame, path: str, field: str = "download_id",
     if layout == "bucket":
         folder = BUCKET_COL
         rows = rows.withColumn(BUCKET_COL, _bucket_of(F.col(field), buckets))
-    (rows.hint("rebalance", folder).sortWithinPartitions(*dict.fromkeys([folder, field, "line_id"]))
+    order = list(dict.fromkeys([folder, field, "line_id"]))
+    (rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
      .write.option("maxRecordsPerFile", max_records_per_file).partitionBy(folder)
      .parquet(f"{path}/{build}"))
     settings = records.sparkSession.range(1).select(

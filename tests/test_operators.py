@@ -256,3 +256,11 @@ def test_log_by_date_prunes_folders(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(date" in _plan(one_day)
     want = recs.where(F.to_date("timestamp") == F.lit("2030-06-03").cast("date")).count()
     assert one_day.count() == want > 0
+
+
+def test_index_stores_copies_of_a_record_once(spark, scratch_dir):
+    rows = spark.range(100).selectExpr("id % 50 as line_id", "'INFO' as debug_level", "timestamp_ntz'2030-01-01' as timestamp",
+                                       "cast(id % 2 as int) as download_id", "'a.rb' as retrieval_stage", "'x' as rest")
+    path = os.path.join(scratch_dir, "index-of-copies")
+    index.write_index(rows, path)
+    assert sorted(r.line_id for r in index.read_index(spark, path).collect()) == list(range(50))
