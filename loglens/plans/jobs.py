@@ -429,7 +429,7 @@ def client_index(spark: SparkSession, folder: str) -> str:
     state = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("files")).first()
     path = f"{checkpoint_base(spark)}/loglens-work/client-index-{state.n}-{state.files or 0}"
     if not index.index_exists(spark, path):
-        index.write_index(ingest.log_ingest(lines), path, "download_id")
+        index.write_index(ingest.log_rows(lines), path, "download_id")
     return path
 
 
