@@ -2,18 +2,26 @@
 
 The index has two tables. ``words`` lists the record ids of each word, in folders by a
 hash of the word and sorted by it, so a search reads little more than the entries of its
-own words. ``records`` holds the records in folders by ranges of ids, of which a search
+own words. An entry holds the ids of a word in one batch of records, as most messages are
+made of the same few words. ``records`` holds the records in folders by ranges of ids, of which a search
 opens only those with a hit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 FOLDERS = 256
 _RANGE_BITS = 26  # ids in a folder of records
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and digits, and all characters beyond ASCII
+_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # all of ASCII but letters and digits
+_WORD = f"[^{_BETWEEN}]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RECORD = "line_id long, timestamp timestamp_ntz, download_id int, retrieval_stage string, rest string"
 
@@ -27,13 +35,24 @@ def _folder(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(FOLDERS)).cast("int")
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of a batch of messages with the ids of the records that hold it."""
+    for batch in batches:
+        words = pc.split_pattern_regex(pc.ascii_lower(batch.column("rest")), f"[{_BETWEEN}]+")
+        held = pa.table({"word": pc.list_flatten(words), "line_id": batch.column("line_id").take(pc.list_parent_indices(words))})
+        held = held.filter(pc.not_equal(held["word"], "")).group_by(["word", "line_id"], use_threads=False).aggregate([])
+        lists = held.group_by("word", use_threads=False).aggregate([("line_id", "list")])
+        yield from lists.select(["word", "line_id_list"]).rename_columns(["word", "line_ids"]).to_batches()
+
+
 def write_word_index(records: DataFrame, path: str) -> None:
     """Store ``records``, one row per ``line_id``, and the index of all words in their ``rest``."""
-    words = records.select(F.explode(message_words(F.col("rest"))).alias("word"), "line_id").withColumn("folder", _folder(F.col("word")))
-    words.hint("rebalance", "folder").sortWithinPartitions("folder", "word", "line_id").write.partitionBy("folder").parquet(f"{path}/words")
     ranged = records.select("line_id", "timestamp", "download_id", "retrieval_stage", "rest",
                             F.shiftright("line_id", _RANGE_BITS).alias("ids"))
     ranged.hint("rebalance", "ids").sortWithinPartitions("ids", "line_id").write.partitionBy("ids").parquet(f"{path}/records")
+    stored = records.sparkSession.read.schema(_RECORD).parquet(f"{path}/records")
+    words = stored.select("line_id", "rest").mapInArrow(_entries, "word string, line_ids array<long>").withColumn("folder", _folder(F.col("word")))
+    words.hint("rebalance", "folder").sortWithinPartitions("folder", "word").write.partitionBy("folder").parquet(f"{path}/words")
 
 
 def search_messages(spark: SparkSession, path: str, *texts: str) -> DataFrame:
@@ -42,12 +61,12 @@ def search_messages(spark: SparkSession, path: str, *texts: str) -> DataFrame:
     Case of A-Z is ignored. A word that occurs nowhere gives no rows, and neither do
     texts without a word.
     """
-    row = spark.range(1).select(message_words(F.lit(" ".join(texts))).alias("words")).first()
-    wanted = row.words
-    folders = [r.folder for r in spark.createDataFrame([(w,) for w in wanted], "word string").select(_folder(F.col("word")).alias("folder")).collect()]
-    entries = spark.read.schema("word string, line_id long, folder int").parquet(f"{path}/words").where(
+    words = message_words(F.lit(" ".join(texts)))
+    wanted, folders = spark.range(1).select(words, F.transform(words, _folder)).first()
+    entries = spark.read.schema("word string, line_ids array<long>, folder int").parquet(f"{path}/words").where(
         F.col("folder").isin(folders) & F.col("word").isin(wanted))
-    hits = (entries.groupBy("line_id").agg(F.count("*").alias("n")).where(F.col("n") == len(wanted))
-            .select("line_id", F.shiftright("line_id", _RANGE_BITS).alias("ids")))
+    every = F.col("n") == len(wanted)
+    hits = materialize(entries.select(F.explode("line_ids").alias("line_id")).groupBy("line_id").agg(F.count("*").alias("n")).where(every)
+                       .select("line_id", "n", F.shiftright("line_id", _RANGE_BITS).alias("ids")), "search-hits")
     records = spark.read.schema(f"{_RECORD}, ids long").parquet(f"{path}/records")
-    return records.join(hits, ["ids", "line_id"], "left_semi").drop("ids")
+    return records.join(hits.where(every), ["ids", "line_id"], "left_semi").drop("ids")
