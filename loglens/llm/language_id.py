@@ -170,7 +170,8 @@ def least_fits(held_out: DataFrame, model: LanguageModel) -> dict[str, float]:
     labelled = _labelled(held_out).select(F.col("lang").alias("doc_id"), "text")
     counts = (identify(labelled, model).where(F.col("doc_id") == F.col("lang_pred"))
               .groupBy("lang_pred", F.round("fit", 3).alias("fit")).agg(F.count("*").alias("n")))
-    fits = counts.groupBy("lang_pred").agg(F.percentile("fit", [0.001, 0.5], "n").alias("at")).collect()  # one row a language
+    at = F.percentile("fit", [0.001, 0.5], F.col("n")).alias("at")
+    fits = counts.groupBy("lang_pred").agg(at).collect()  # one row a language
     spread = max([LEAST_SPREAD, *[r["at"][1] - r["at"][0] for r in fits]])
     return {r.lang_pred: r["at"][1] - 2 * spread for r in fits}
 

@@ -133,3 +133,14 @@ def test_language_models_count_every_text(spark):
     low, middle = np.percentile([r.fit for r in language_id.identify(labelled.withColumnRenamed("lang", "doc_id"), model).collect()], [0.1, 50])
     least = language_id.least_fits(labelled, model)["en"]
     assert abs(least - (middle - 2 * max(middle - low, language_id.LEAST_SPREAD))) < 0.01
+
+
+def test_the_least_fit_counts_every_text_of_equal_fit(spark):
+    schema = "doc_id string, text string, lang string"
+    common = spark.createDataFrame([("en", "the cat and the dog", "en")] * 9, schema)
+    rare = spark.createDataFrame([("en", text, "en") for text in ("quiz", "jazz vex")], schema)
+    model = language_id.train(common.union(rare))
+    middle = language_id.identify(common, model).first().fit
+    lowest = min(r.fit for r in language_id.identify(rare, model).collect())
+    spread = max(middle - lowest, language_id.LEAST_SPREAD)
+    assert abs(language_id.least_fits(common.union(rare), model)["en"] - (middle - 2 * spread)) < 0.1
