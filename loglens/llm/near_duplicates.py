@@ -17,6 +17,7 @@ shingles is 0.75 or more. The steps:
    document, never all pairs.
 5. Only members that have no connection to their leader yet are compared with the
    other parts, so a group of near copies costs time and traffic in step with its size.
+   The table of documents is searched for texts once; the texts found are stored for this.
 6. Connected components of the links are the groups.
 
 A pair at exactly 0.75 is missed with a probability of 1.5e-5 (binomial tail).
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
@@ -92,25 +93,30 @@ def bucket_members(classes: DataFrame) -> DataFrame:
               .withColumn("kept", F.greatest(F.lit(0), F.size("found") - F.lit(MIN_MATCHES - 1)))
               .select("set_id", "n_shingles", "typical",
                       F.explode(F.slice("found", F.lit(1), F.col("kept"))["posting"]).alias("posting")))
+    prefix = stored(prefix, "rarest")
     leaders = (prefix.groupBy("posting")
                .agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("leader"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     return prefix.join(leaders, "posting").select("leader", "set_id", "n_shingles").distinct()
 
 
+def _own_part() -> Column:
+    return F.pmod(F.hash("set_id"), F.col("parts"))
+
+
 def _parts(members: DataFrame) -> DataFrame:
     """``members`` of buckets that hold a pair, with their ``part`` and the number of ``parts``."""
     sizes = members.groupBy("leader").agg(
         F.count("*").alias("n"),
         F.ceil(2 * F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts")).where("n > 1").drop("n")
-    return members.join(sizes, "leader").withColumn("part", F.pmod(F.hash("set_id"), F.col("parts")))
+    return members.join(sizes, "leader").withColumn("part", _own_part())
 
 
 def _with_leaders(parts: DataFrame) -> DataFrame:
-    """``leader, block, part, set_id, known``: every member in its part, the leader in all of them."""
+    """``leader, parts, block, part, set_id, known``: every member in its part, the leader in all of them."""
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
     own = F.when(F.col("set_id") == F.col("leader"), all_parts).otherwise(F.array("part"))
-    return parts.select("leader", F.lit(0).alias("block"), F.explode(own).alias("part"), "set_id",
+    return parts.select("leader", "parts", F.lit(0).alias("block"), F.explode(own).alias("part"), "set_id",
                         F.col("set_id").alias("known"))
 
 
@@ -143,8 +149,8 @@ def _confirm(group: pa.Table) -> pa.Table:
     """
     group = group.combine_chunks()
     names = group.column("set_id").to_numpy()
-    signatures = group.column("signature").combine_chunks().flatten().to_numpy().reshape(len(names), COORDINATES)
     values, bounds = shingle_sets(group.column("text").combine_chunks(), NON_SPACE)
+    signatures = _signatures(values, bounds[:-1])
     sizes = np.diff(bounds)
     _, component, members = np.unique(group.column("known").to_numpy(), return_inverse=True, return_counts=True)
     # Start in the largest component with its most typical member: what it connects needs no comparison.
@@ -168,12 +174,17 @@ def _confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": names[least != names], "b": least[least != names]})
 
 
-def _links(cells: DataFrame, classes: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Confirmed links ``a, b`` between classes that share a cell (``leader, block, part``)."""
-    wanted = stored(cells.join(classes.select("set_id", "doc_id", "text_key", "signature"), "set_id"), "cells").alias("w")
+def _with_texts(cells: DataFrame, classes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``cells`` with the ``text`` that stands for each class."""
+    wanted = stored(cells.join(classes.select("set_id", "doc_id", "text_key"), "set_id"), "cells").alias("w")
     texts = keyed.alias("d").join(wanted.hint("shuffle_hash"), (F.col("d.text_key") == F.col("w.text_key"))
                                   & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
-    return (texts.select("w.leader", "w.block", "w.part", "w.set_id", "w.known", "w.signature", "d.text")
+    return texts.select(*[f"w.{c}" for c in cells.columns], "d.text")
+
+
+def _links(cells: DataFrame) -> DataFrame:
+    """Confirmed links ``a, b`` between classes that share a cell (``leader, block, part``)."""
+    return (cells.select("leader", "block", "part", "set_id", "known", "text")
             .groupBy("leader", "block", "part").applyInArrow(_confirm, "a long, b long"))
 
 
@@ -192,12 +203,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                      .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "signature")).alias("first"))
                      .select("set_id", "first.*"), "classes")
     parts = stored(_parts(stored(bucket_members(classes), "buckets")), "parts")
-    links = stored(_links(_with_leaders(parts), classes, keyed), "confirmed")
+    compared = stored(_with_texts(_with_leaders(parts), classes, keyed), "compared")
+    links = stored(_links(compared), "confirmed")
     groups = connected_components(links)
     members, rest = _unconnected(parts, groups)
     rest = stored(rest, "rest")
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_links(_across_parts(members, rest), classes, keyed)))
+        texts = compared.where((F.col("parts") > 1) & (F.col("part") == _own_part())).select("leader", "set_id", "text")
+        groups = connected_components(links.unionByName(_links(_across_parts(members, rest).join(texts, ["leader", "set_id"]))))
     groups = groups.withColumnRenamed("node", "set_id")
     rows = sketches.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))

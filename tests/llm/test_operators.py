@@ -155,6 +155,30 @@ def test_a_chain_of_copies_is_found_across_parts(spark, monkeypatch):
     assert got == brute.near_groups(texts) == dict.fromkeys(texts, 0)
 
 
+def test_texts_are_fetched_once_for_all_comparisons(spark, monkeypatch):
+    """Copies too far from their leader are compared across parts, without reading the table again."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    rng = random.Random(5)
+    texts = {}
+    for k in range(40):
+        words = [f"w{i}" for i in range(250)]
+        for _ in range(k % 10):
+            words[rng.randrange(250)] = f"x{rng.random()}"
+        texts[k] = " ".join(words)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "doc_id long, text string"
+    copies = spark.createDataFrame(list(texts.items()), schema).mapInArrow(counted, schema)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(copies).collect()}
+    assert got == brute.near_groups(texts)
+    assert read.value == 2 * len(texts)  # once for the signatures, once for the texts
+
+
 def test_texts_compared_grow_with_the_group_not_its_square(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     sets = spark.range(1000).select(F.lit(0).cast("long").alias("leader"), F.col("id").alias("set_id"), F.lit(100).alias("n_shingles"))
